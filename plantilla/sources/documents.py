@@ -49,22 +49,21 @@ def malformed_documents(docs: DataFrame, id_col: str = "_id", text_col: str = "d
     return p.where(~_is_valid()).select(F.col(id_col).alias("_id"), F.col(text_col).alias("documento"))
 
 
-# Element schema of exported review arrays: the id is an object {"$oid": ...}.
-_ELEMENT_SCHEMA = T.StructType(
-    [T.StructField("_id", T.StructType([T.StructField("$oid", T.StringType())]))]
-    + [T.StructField(c, T.StringType()) for c in _FIELDS]
-)
-
-
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one top-level JSON array of review documents.
 
-    A multi-line file cannot be split, so each file is one task; many files
-    read in parallel. Elements become rows with the fields of
-    :func:`conform_documents`, the id taken from ``_id.$oid``.
+    Each file is read whole (a multi-line file cannot be split, so each file
+    is one task and many files read in parallel) and split into its elements,
+    which then follow exactly the rules of :func:`conform_documents`; the id
+    is taken from the element's ``_id.$oid``. A file that is not a JSON array
+    fails the read rather than losing elements.
     """
-    raw = spark.read.schema(_ELEMENT_SCHEMA).option("multiLine", "true").option("mode", "FAILFAST").json(path)
-    return raw.select(F.col("_id.$oid").alias("_id"), *_FIELDS)
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    elements = files.select(
+        F.explode(F.from_json("value", T.ArrayType(T.StringType()), {"mode": "FAILFAST"})).alias("documento")
+    )
+    with_id = elements.select(F.get_json_object("documento", "$._id.$oid").alias("_id"), "documento")
+    return conform_documents(with_id)
 
 
 def read_collection(spark: SparkSession, path: str, fmt: str = "json", **options: str) -> DataFrame:

@@ -23,11 +23,15 @@ CSV_OPTIONS = {
 }
 
 
+# When reading, an unquoted empty field is NULL and a quoted "" is empty text.
+# The parser reports the first as ``nullValue`` and Spark then nulls any value
+# equal to it, so a NUL character (never part of text data) stands in for it.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files with a header, binding columns by header name to ``schema``."""
-    opts = dict(CSV_OPTIONS)
-    opts["emptyValue"] = ""
-    return spark.read.options(**opts).schema(schema).csv(path)
+    """Read CSV files with a header, checking the header against ``schema``."""
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

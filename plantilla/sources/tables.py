@@ -19,9 +19,20 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
+def _resolver(df: DataFrame) -> dict[str, str]:
+    # Column names resolve case-insensitively, as Spark SQL does by default.
+    out: dict[str, str] = {}
+    for c in df.columns:
+        out.setdefault(c.lower(), c)
+    for c in df.columns:
+        out[c] = c
+    return out
+
+
 def require_columns(df: DataFrame, required: list[str], source: str) -> None:
     """Raise naming every required column the source lacks."""
-    missing = [c for c in required if c not in df.columns]
+    names = _resolver(df)
+    missing = [c for c in required if c not in names and c.lower() not in names]
     if missing:
         raise ValueError(f"source {source!r} lacks required column(s): {', '.join(missing)}")
 
@@ -35,14 +46,16 @@ def conform(df: DataFrame, schema: T.StructType, source: str, strict: bool = Tru
     if strict:
         require_columns(df, schema.fieldNames(), source)
     types = {f.name: f.dataType for f in df.schema.fields}
+    names = _resolver(df)
     cols = []
     for f in schema.fields:
-        if f.name not in types:
+        actual = names.get(f.name, names.get(f.name.lower()))
+        if actual is None:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif types[f.name] == f.dataType:
-            cols.append(F.col(f"`{f.name}`"))
+        elif types[actual] == f.dataType:
+            cols.append(F.col(f"`{actual}`").alias(f.name))
         else:
-            cols.append(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name))
+            cols.append(F.col(f"`{actual}`").try_cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
 
