@@ -144,3 +144,55 @@ def assignment_rules(hours=(0, 250)) -> dict[str, Column]:
 
 def review_rules() -> dict[str, Column]:
     return {"blank_key": is_blank("email")}
+
+
+def value_variants(df: DataFrame, column: str) -> DataFrame:
+    """Values of a text column that differ only by ASCII case or outer white space.
+
+    One row per loose form with at least two distinct raw values: ``variants``
+    and ``rows`` (rows carrying any of them). NULL is not a value here.
+    """
+    per_value = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    return (
+        per_value.groupBy(loose_key(column).alias(f"norm_{column}"))
+        .agg(F.count(F.lit(1)).alias("variants"), F.sum("rows").cast("bigint").alias("rows"))
+        .where(F.col("variants") >= 2)
+    )
+
+
+def repaired_texts(df: DataFrame, column: str) -> DataFrame:
+    """Distinct texts whose lenient integer reading is not the text itself.
+
+    One row per such text (NULL included): the text, the integer it reads as
+    (NULL when rejected) and how many rows carry it.
+    """
+    value = lenient_int(column)
+    changed = value.isNull() | (value.cast("string") != F.col(column))
+    return (
+        df.groupBy(column)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(changed)
+        .select(F.col(column).alias(f"{column}_texto"), value.alias(f"{column}_entero"), "n")
+    )
+
+
+def load_day(id_col: str = "_id") -> Column:
+    """The UTC day a document was loaded, from the Unix seconds in the id's first 8 hex digits."""
+    seconds = F.conv(F.substring(F.col(id_col), 1, 8), 16, 10).cast("bigint")
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+
+
+def late_loads(df: DataFrame, min_days: int = 30, id_col: str = "_id", date_col: str = "fecha_ultima_evaluacion") -> DataFrame:
+    """Documents loaded at least ``min_days`` after their ISO review date, per load month.
+
+    Review dates that are not valid ``YYYY-MM-DD`` text are not counted.
+    Output: ``mes_carga`` (yyyy-MM), ``n`` and the largest delay in days.
+    """
+    iso = F.when(F.col(date_col).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(F.col(date_col), "yyyy-MM-dd"))
+    delay = F.datediff(load_day(id_col), iso)
+    return (
+        df.select(F.date_format(load_day(id_col), "yyyy-MM").alias("mes_carga"), delay.alias("dias"))
+        .where(F.col("dias") >= min_days)
+        .groupBy("mes_carga")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("dias").alias("max_dias"))
+    )

@@ -168,6 +168,17 @@ def generate_dataset(spark: SparkSession, cfg: GeneratorConfig, out: GeneratedPa
     write_json(generate_reviews(keys, cfg), out.reviews_json)
 
 
+def sized_like(spark: SparkSession, source_dir: str) -> GeneratorConfig:
+    """A generator sized to the distinct non-blank keys of the given employee file."""
+    n = (
+        read_table(spark, source_dir, "empleados", EMPLOYEE_TEXT)
+        .where(is_not_blank("email"))
+        .agg(F.approx_count_distinct("email", 0.01).alias("n"))
+        .first()["n"]
+    )
+    return GeneratorConfig(employees=max(int(n), 1))
+
+
 def gen_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Generate as many employees as the given employee file holds distinct keys.
 
@@ -175,13 +186,57 @@ def gen_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     from plantilla.workspace import run_dir
 
-    n = (
-        read_table(spark, source_dir, "empleados", EMPLOYEE_TEXT)
-        .where(is_not_blank("email"))
-        .agg(F.approx_count_distinct("email", 0.01).alias("n"))
-        .first()["n"]
-    )
     root = run_dir(spark, "generated")
     paths = GeneratedPaths(f"{root}/empleados", f"{root}/proyectos_empleados", f"{root}/evaluaciones")
-    generate_dataset(spark, GeneratorConfig(employees=max(int(n), 1)), paths)
+    generate_dataset(spark, sized_like(spark, source_dir), paths)
     return read_csv(spark, paths.employees_csv, EMPLOYEE_TEXT)
+
+
+def gen_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generated keys, as many as the given employee file holds."""
+    return generate_keys(spark, sized_like(spark, source_dir)).select("email")
+
+
+def gen_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generated person names, one per generated key."""
+    cfg = sized_like(spark, source_dir)
+    return generate_employees(generate_keys(spark, cfg), cfg).select("email", "nombre")
+
+
+def gen_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    cfg = sized_like(spark, source_dir)
+    return generate_employees(generate_keys(spark, cfg), cfg).select(*EMPLOYEE_COLUMNS)
+
+
+def gen_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    cfg = sized_like(spark, source_dir)
+    return generate_assignments(generate_keys(spark, cfg), cfg)
+
+
+def gen_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    cfg = sized_like(spark, source_dir)
+    return generate_reviews(generate_keys(spark, cfg), cfg)
+
+
+def inject_dirty_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The given employee file plus a conflicting duplicate of its least key and
+    an incomplete row (blank name and title, salary 0) under an unmatched key."""
+    emp = read_table(spark, source_dir, "empleados", EMPLOYEE_TEXT)
+    first_key = emp.where(is_not_blank("email")).agg(F.min("email").alias("email"))
+    duplicate = first_key.select(
+        F.lit("Duplicado Prueba").alias("nombre"),
+        "email",
+        F.lit("IT").alias("departamento"),
+        F.lit("Desarrollador").alias("puesto"),
+        F.lit("35000").alias("sueldo"),
+        F.lit("2").alias("antiguedad"),
+    )
+    incomplete = first_key.select(
+        F.lit("").alias("nombre"),
+        F.concat(F.lit("incompleto."), F.col("email")).alias("email"),
+        F.lit("Ventas").alias("departamento"),
+        F.lit("").alias("puesto"),
+        F.lit("0").alias("sueldo"),
+        F.lit("0").alias("antiguedad"),
+    )
+    return emp.unionByName(duplicate).unionByName(incomplete)

@@ -51,3 +51,20 @@ def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     a = profile.rule_counts(assignments(spark, source_dir), "proyectos_empleados", profile.assignment_rules())
     r = profile.rule_counts(reviews(spark, source_dir).select("email"), "evaluaciones", profile.review_rules())
     return e.unionByName(a).unionByName(r)
+
+
+def department_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Department values that differ only by case or padding, which the
+    published table keeps as separate partitions."""
+    out = profile.value_variants(employees(spark, source_dir).select("departamento"), "departamento")
+    return out.select("norm_departamento", "variants", "rows")
+
+
+def salary_text_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Salary texts the lenient reading changes or rejects, with counts."""
+    return profile.repaired_texts(employees(spark, source_dir).select("sueldo"), "sueldo")
+
+
+def late_loaded_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews loaded 30 or more days after their review date, per load month."""
+    return profile.late_loads(reviews(spark, source_dir).select("_id", "fecha_ultima_evaluacion"))

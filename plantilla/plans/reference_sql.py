@@ -156,6 +156,10 @@ def query_sql() -> dict[str, str]:
         "write_jdbc": "assignment_rows",
         "load_csv_to_jdbc": "assignment_rows",
         "upsert_latest_reviews": "latest_review_per_key",
+        "inject_dirty_rows": "employees_with_dirty_rows",
+        "department_spelling_variants": "department_spelling_variants",
+        "salary_text_repairs": "salary_text_repairs",
+        "late_loaded_reviews": "late_loaded_reviews",
     }
     out = {q: compose(name) for q, name in same.items()}
     out["employee_mart_with_new_files"] = mart_with_new_files_sql()
