@@ -67,8 +67,7 @@ def partition_values(spark: SparkSession, table: str, column: str) -> DataFrame:
 
 def table_columns(spark: SparkSession, table: str) -> DataFrame:
     """Columns of a table: position from 1, name, type and partition flag."""
-    db, _, name = table.rpartition(".")
-    cols = spark.catalog.listColumns(name, db or None)
+    cols = spark.catalog.listColumns(table)
     rows = [(i + 1, c.name, c.dataType, bool(c.isPartition)) for i, c in enumerate(cols)]
     schema = "position int, col_name string, data_type string, is_partition boolean"
     return spark.createDataFrame(rows, schema)

@@ -18,15 +18,14 @@ from plantilla.functions import is_blank, is_not_blank, lenient_int, loose_key
 def unmatched_keys(sources: Mapping[str, DataFrame], key: str = "email") -> DataFrame:
     """Non-blank keys present in at least one source but not in all of them.
 
-    Output: the key and one boolean ``in_<name>`` column per source.
+    Output: the key and one boolean ``in_<name>`` column per source. All
+    sources go through one aggregation on the key; map-side partial
+    aggregation collapses repeated keys before the shuffle.
     """
     tagged = None
     for name, df in sources.items():
-        part = (
-            df.where(is_not_blank(key))
-            .select(F.col(key))
-            .distinct()
-            .select(F.col(key), *[F.lit(n == name).alias(f"in_{n}") for n in sources])
+        part = df.where(is_not_blank(key)).select(
+            F.col(key), *[F.lit(n == name).alias(f"in_{n}") for n in sources]
         )
         tagged = part if tagged is None else tagged.unionByName(part)
     flags = [f"in_{n}" for n in sources]
@@ -45,9 +44,9 @@ def key_variants(frames: list[DataFrame], key: str = "email") -> DataFrame:
     """
     raw = None
     for df in frames:
-        part = df.where(is_not_blank(key)).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+        part = df.where(is_not_blank(key)).select(key)
         raw = part if raw is None else raw.unionByName(part)
-    per_value = raw.groupBy(key).agg(F.sum("rows").alias("rows"))
+    per_value = raw.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
     return (
         per_value.groupBy(loose_key(key).alias("norm_email"))
         .agg(F.count(F.lit(1)).alias("variants"), F.sum("rows").cast("bigint").alias("rows"))
@@ -196,3 +195,28 @@ def late_loads(df: DataFrame, min_days: int = 30, id_col: str = "_id", date_col:
         .groupBy("mes_carga")
         .agg(F.count(F.lit(1)).alias("n"), F.max("dias").alias("max_dias"))
     )
+
+
+def date_text_formats(df: DataFrame, column: str) -> DataFrame:
+    """How a text date column is written: one row per format with its count.
+
+    Formats, first match wins: ``nulo`` (NULL), ``vacio`` (empty or spaces),
+    ``con_espacios`` (outer white space around other text), ``iso``
+    (a real ``YYYY-MM-DD`` date), ``iso_imposible`` (that shape, impossible
+    date), ``barras`` (``YYYY/MM/DD``), ``dia_primero`` (``DD-MM-YYYY``),
+    ``con_hora`` (``YYYY-MM-DD`` followed by a time) and ``otro``.
+    """
+    c = F.col(column)
+    iso_shape = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    fmt = (
+        F.when(c.isNull(), "nulo")
+        .when(~c.rlike("[^ ]"), "vacio")
+        .when(c.rlike(r"^\s|\s\z"), "con_espacios")
+        .when(iso_shape & F.try_to_date(c, "yyyy-MM-dd").isNotNull(), "iso")
+        .when(iso_shape, "iso_imposible")
+        .when(c.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"), "barras")
+        .when(c.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"), "dia_primero")
+        .when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}"), "con_hora")
+        .otherwise("otro")
+    )
+    return df.groupBy(fmt.alias("formato")).agg(F.count(F.lit(1)).alias("n"))

@@ -55,7 +55,7 @@ class GeneratorConfig:
     employees: int
     seed: int = 42
     as_of: dt.date = dt.date(2026, 3, 15)
-    domain: str = "empresa-analitica.com"
+    domain: str = "empresa.example"
     partitions: int | None = None
     dirty_rows: bool = True
     vocab: dict = field(default_factory=lambda: dict(DEPARTMENT_TITLES))

@@ -68,3 +68,8 @@ def salary_text_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_loaded_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews loaded 30 or more days after their review date, per load month."""
     return profile.late_loads(reviews(spark, source_dir).select("_id", "fecha_ultima_evaluacion"))
+
+
+def review_date_formats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How review dates are written, so the text can later be parsed safely."""
+    return profile.date_text_formats(reviews(spark, source_dir).select("fecha_ultima_evaluacion"), "fecha_ultima_evaluacion")

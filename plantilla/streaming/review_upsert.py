@@ -38,7 +38,7 @@ class KeyedTable:
 
     path: str
     checkpoint: str
-    buckets: int = 64
+    buckets: int = 1024
 
 
 def _bucket(key: str, buckets: int):
@@ -62,21 +62,28 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 def merge_batch(batch: DataFrame, table: KeyedTable) -> None:
     """Merge one batch of reviews into the keyed table."""
     spark = batch.sparkSession
-    candidates = latest_per_key(batch.select(*REVIEW_COLUMNS)).withColumn(BUCKET, _bucket("email", table.buckets))
+    # The candidates feed both the bucket list and the merge; keep them once.
+    candidates = (
+        latest_per_key(batch.select(*REVIEW_COLUMNS)).withColumn(BUCKET, _bucket("email", table.buckets)).persist()
+    )
     if _table_exists(spark, table.path):
+        # At most ``buckets`` rows, so broadcasting them is bounded.
         touched = candidates.select(BUCKET).distinct()
         stored = spark.read.schema(_STORED).parquet(table.path).join(F.broadcast(touched), BUCKET, "left_semi")
         merged = dedup_by_key(stored.unionByName(candidates), "email", order="_id", latest=True)
     else:
         merged = candidates
     checkpoint_root(spark)
-    merged = merged.repartition(BUCKET).checkpoint(eager=True)
+    # Rebalancing on the bucket keeps each bucket's rows in few files while
+    # adaptive execution splits a large bucket over several writers.
+    merged = merged.hint("rebalance", BUCKET).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(table.path)
     )
+    candidates.unpersist()
 
 
 def start_upsert(reviews: DataFrame, table: KeyedTable, available_now: bool = True) -> StreamingQuery:

@@ -120,3 +120,28 @@ def test_mart_laws_against_brute_force(spark):
     for k in want:
         assert got[k].sueldo == lenient(e[k][4]) and got[k].proyecto == a[k][1]
         assert got[k].horas_trabajadas == a[k][2] and got[k].rendimiento == v[k][2]
+
+
+def test_job_names_missing_required_column(spark, tmp_path):
+    import pytest
+
+    from plantilla.plans.employee_mart import MartConfig, run_employee_mart
+    from plantilla.sources.tables import SourceSpec
+
+    emp = spark.createDataFrame([("a", "e@x", "IT", "p", "30000", "1")], EMPLOYEE_TEXT)
+    no_hours = spark.createDataFrame([("e@x", "P", "R")], "email string, proyecto string, rol string")
+    rev = spark.createDataFrame([("1", "e@x", "Alto", "f", "d")], REVIEW)
+    paths = {}
+    for name, df in [("e", emp), ("a", no_hours), ("r", rev)]:
+        paths[name] = str(tmp_path / name)
+        df.write.parquet(paths[name])
+    cfg = MartConfig(
+        SourceSpec("parquet", paths["e"]),
+        SourceSpec("parquet", paths["a"]),
+        SourceSpec("parquet", paths["r"]),
+        str(tmp_path / "out"),
+        table="plantilla_test_db.missing_hours",
+    )
+    with pytest.raises(ValueError, match="horas_trabajadas"):
+        run_employee_mart(spark, cfg)
+    assert not (tmp_path / "out").exists()
