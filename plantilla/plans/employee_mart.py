@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantilla import catalog
 from plantilla.operators.clean import (
@@ -50,14 +50,9 @@ TABLE_PROPERTIES = {"has_encrypted_data": "false"}
 
 
 @dataclass(frozen=True)
-class MartConfig:
-    """Job parameters: where each source is, where output goes, and the rules."""
+class MartRules:
+    """Validation bounds (inclusive) and options of the job."""
 
-    employees: SourceSpec
-    assignments: SourceSpec
-    reviews: SourceSpec
-    output_path: str
-    table: str = "empresa_db.empleados_final"
     salary_range: tuple[int, int] = (15000, 120000)
     tenure_range: tuple[int, int] = (0, 30)
     hours_range: tuple[int, int] = (0, 250)
@@ -65,6 +60,18 @@ class MartConfig:
     # the repeatable default survivor.
     review_order: str | None = "_id"
     drop_rating: bool = False
+
+
+@dataclass(frozen=True)
+class MartConfig:
+    """Job parameters: where each source is, where output goes, and the rules."""
+
+    employees: SourceSpec
+    assignments: SourceSpec
+    reviews: SourceSpec
+    output_path: str
+    table: str = "empresa_db.empleados_final"
+    rules: MartRules = field(default_factory=MartRules)
     properties: dict = field(default_factory=lambda: dict(TABLE_PROPERTIES))
 
 
@@ -90,18 +97,17 @@ def clean_reviews(df: DataFrame, order: str | None = "_id") -> DataFrame:
     return filter_blank_keys(dedup_by_key(df, KEY, order), KEY)
 
 
-def build_mart(employees: DataFrame, assignments: DataFrame, reviews: DataFrame, config: MartConfig | None = None) -> DataFrame:
+def build_mart(employees: DataFrame, assignments: DataFrame, reviews: DataFrame, rules: MartRules = MartRules()) -> DataFrame:
     """The 14 published columns from the three raw sources (no write)."""
-    cfg = config or MartConfig(None, None, None, "")
-    e = clean_employees(employees, cfg.salary_range, cfg.tenure_range)
-    a = rename_columns(clean_assignments(assignments, cfg.hours_range), {KEY: "email_rds"})
-    r = rename_columns(clean_reviews(reviews, cfg.review_order), {KEY: "email_mongo"})
+    e = clean_employees(employees, rules.salary_range, rules.tenure_range)
+    a = rename_columns(clean_assignments(assignments, rules.hours_range), {KEY: "email_rds"})
+    r = rename_columns(clean_reviews(reviews, rules.review_order), {KEY: "email_mongo"})
     joined = join_sources(e, [(a, "email_rds"), (r, "email_mongo")], KEY)
     sides = {"e": e, "a": a, "r": r}
     out = joined.select(*[sides[s][c].alias(c) for s, c in QUALIFIED_COLUMNS])
     out = band_column(copy_column(out, "rendimiento", "nivel_rendimiento"), "sueldo", "categoria_sueldo")
     out = out.select(*MART_DATA_COLUMNS, PARTITION_COLUMN)
-    return drop_column(out, "rendimiento", cfg.drop_rating)
+    return drop_column(out, "rendimiento", rules.drop_rating)
 
 
 def read_sources(spark: SparkSession, config: MartConfig) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -132,7 +138,7 @@ def publish(spark: SparkSession, table: str, path: str, drop_rating: bool = Fals
     """Register the written folder as the partitioned table and sync partitions."""
     schema = MART
     if drop_rating:
-        schema = MART.__class__([f for f in MART.fields if f.name != "rendimiento"])
+        schema = T.StructType([f for f in MART.fields if f.name != "rendimiento"])
     db, _, _ = table.rpartition(".")
     if db:
         catalog.create_database(spark, db)
@@ -163,9 +169,9 @@ def run_employee_mart(
     emp = conform(employees, EMPLOYEE_TEXT, "employees") if employees is not None else emp
     asg = conform(assignments, ASSIGNMENT, "assignments") if assignments is not None else asg
     rev = conform(reviews, REVIEW, "reviews") if reviews is not None else rev
-    mart = build_mart(emp, asg, rev, config)
+    mart = build_mart(emp, asg, rev, config.rules)
     write_partitioned_parquet(mart, config.output_path, [PARTITION_COLUMN])
-    table = publish(spark, config.table, config.output_path, config.drop_rating, config.properties)
+    table = publish(spark, config.table, config.output_path, config.rules.drop_rating, config.properties)
     spark.sql(f"REFRESH TABLE {catalog.quote(config.table)}")
     return table
 
@@ -177,7 +183,9 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 
-def source_folder_config(spark: SparkSession, source_dir: str, table: str = "empresa_db.empleados_final", **rules) -> MartConfig:
+def source_folder_config(
+    spark: SparkSession, source_dir: str, table: str = "empresa_db.empleados_final", rules: MartRules = MartRules()
+) -> MartConfig:
     """Job parameters for sources kept as Parquet tables in one folder.
 
     The output folder is a stable place below the session's shared checkpoint
@@ -192,7 +200,7 @@ def source_folder_config(spark: SparkSession, source_dir: str, table: str = "emp
         reviews=SourceSpec("parquet", table_path(source_dir, "evaluaciones")),
         output_path=work_dir(spark, "tables", table.replace(".", "/")),
         table=table,
-        **rules,
+        rules=rules,
     )
 
 
@@ -225,7 +233,9 @@ def published_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def employee_mart_without_rating(spark: SparkSession, source_dir: str) -> DataFrame:
     """The job with the optional drop of the original rating column switched on."""
-    cfg = source_folder_config(spark, source_dir, table="empresa_db.empleados_final_sin_rendimiento", drop_rating=True)
+    cfg = source_folder_config(
+        spark, source_dir, table="empresa_db.empleados_final_sin_rendimiento", rules=MartRules(drop_rating=True)
+    )
     return run_employee_mart(spark, cfg)
 
 

@@ -5,9 +5,10 @@ greatest id, i.e. the latest loaded document) with a map-side-combined
 aggregation, so a hot key costs one row per task. The candidates are merged
 into a keyed Parquet table bucketed by a hash of the e-mail: only the buckets
 that received candidates are read, merged (greatest id wins) and rewritten,
-by dynamic partition overwrite. The merge result is checkpointed to the
-shared checkpoint folder before the overwrite, so the rewrite never reads
-the files it replaces.
+by dynamic partition overwrite. That overwrite writes new bucket files to a
+staging folder and swaps them in only when the job commits, so while the
+merge runs the old files it reads stay in place, and a lost executor
+recomputes from them.
 
 "Greatest id wins" is associative and commutative, so the table does not
 depend on batching or arrival order, and replaying a batch after a restart
@@ -26,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 from plantilla.functions import is_not_blank
 from plantilla.operators.clean import dedup_by_key
 from plantilla.schemas import REVIEW, REVIEW_COLUMNS
-from plantilla.workspace import checkpoint_root
 
 BUCKET = "bucket"
 _STORED = T.StructType(REVIEW.fields + [T.StructField(BUCKET, T.IntegerType())])
@@ -73,12 +73,11 @@ def merge_batch(batch: DataFrame, table: KeyedTable) -> None:
         merged = dedup_by_key(stored.unionByName(candidates), "email", order="_id", latest=True)
     else:
         merged = candidates
-    checkpoint_root(spark)
     # Rebalancing on the bucket keeps each bucket's rows in few files while
     # adaptive execution splits a large bucket over several writers.
-    merged = merged.hint("rebalance", BUCKET).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(table.path)
