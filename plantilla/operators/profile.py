@@ -84,14 +84,16 @@ def multi_project_keys(df: DataFrame, key: str = "email", project: str = "proyec
 
 
 def approx_distinct_keys(sources: Mapping[str, DataFrame], key: str = "email", rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-blank keys per source (HyperLogLog++, ``rsd`` relative error)."""
-    out = None
+    """Estimated distinct non-blank keys per source (HyperLogLog++, ``rsd`` relative error).
+
+    All sources feed one grouped aggregation, so each task keeps one small
+    sketch per source and only sketches cross the network.
+    """
+    tagged = None
     for name, df in sources.items():
-        part = df.where(is_not_blank(key)).agg(
-            F.lit(name).alias("source"), F.approx_count_distinct(key, rsd).cast("double").alias("distinct_emails")
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+        part = df.where(is_not_blank(key)).select(F.lit(name).alias("source"), F.col(key))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return tagged.groupBy("source").agg(F.approx_count_distinct(key, rsd).cast("double").alias("distinct_emails"))
 
 
 def _count(cond: Column) -> Column:

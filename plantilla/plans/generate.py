@@ -173,7 +173,7 @@ def sized_like(spark: SparkSession, source_dir: str) -> GeneratorConfig:
     n = (
         read_table(spark, source_dir, "empleados", EMPLOYEE_TEXT)
         .where(is_not_blank("email"))
-        .agg(F.approx_count_distinct("email", 0.01).alias("n"))
+        .agg(F.approx_count_distinct("email", 0.05).alias("n"))
         .first()["n"]
     )
     return GeneratorConfig(employees=max(int(n), 1))
