@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantilla.schemas import CSV_LINES, EMPLOYEE_RECORDS
@@ -28,6 +29,37 @@ def read_arriving_lines(spark: SparkSession, landing: str, fmt: str = "parquet",
     return reader.load(landing)
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString().rstrip("/") + "/"
+
+
+def read_arriving_csv_files(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of raw CSV lines from text files dropped anywhere below ``landing``.
+
+    Each file is read whole (one task per file; files are bounded batches of
+    records) and split on LF into numbered lines; a CR before the LF stays on
+    its line and a final LF ends the last line without adding an empty one.
+    ``archivo`` is the file's path relative to ``landing``.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    files = reader.text(landing, wholetext=True)
+    root = _qualified(spark, landing)
+    # File paths arrive URL-encoded; '+' stays literal, so protect it first.
+    relative = F.substring(F.col("_metadata.file_path"), len(root) + 1, 1 << 30)
+    archivo = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    parts = F.split(F.col("value"), "\n", -1)
+    exploded = files.select(archivo.alias("archivo"), F.size(parts).alias("n"), F.posexplode(parts).alias("pos", "texto"))
+    last_empty = (F.col("pos") == F.col("n") - 1) & (F.col("texto") == "")
+    return exploded.where(~last_empty).select(
+        "archivo", (F.col("pos") + 1).cast("int").alias("linea"), "texto"
+    )
+
+
 @dataclass(frozen=True)
 class IngestTargets:
     """Where records, quarantined lines and stream progress are kept."""

@@ -52,3 +52,32 @@ def test_upsert_keeps_latest_regardless_of_order(spark):
         q.awaitTermination()
     got = {r.email: r._id for r in review_upsert.read_keyed_table(spark, table).collect()}
     assert got == {"a@x": "0003", "b@x": "0005", "a@x ": "0004", "c@x": "0006"}
+
+
+def test_ingest_reads_csv_text_files(spark):
+    from plantilla.streaming.file_ingest import read_arriving_csv_files
+
+    root = _tmp()
+    landing = os.path.join(root, "entrada")
+    targets = file_ingest.IngestTargets(f"{root}/rec", f"{root}/bad", f"{root}/chk")
+    # Made-up employee CSV files: BOM and CRLF, LF without a final newline, odd names.
+    files = {
+        "altas/2024-02/lote 1+a.csv": "﻿nombre,email,departamento,puesto,sueldo,antigüedad\r\nAna,a@x,IT,Dev,30000,2\r\n\r\nbad,row\r\n",
+        "altas/2024-03/lote_2.csv": 'Luis,l@x,RRHH,"Técnico, RRHH",31000,3\nEva,e@x,IT,Dev,,1',
+    }
+    expected_lines = []
+    for i, (name, text) in enumerate(files.items()):
+        path = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+        parts = text.split("\n")
+        if parts[-1] == "":
+            parts = parts[:-1]
+        expected_lines += [(name, n + 1, t) for n, t in enumerate(parts)]
+        file_ingest.run_until_caught_up(read_arriving_csv_files(spark, landing), targets)
+    got = sorted(tuple(r) for r in file_ingest.read_ingested(spark, targets).collect())
+    want = sorted(tuple(r) for r in parse_employee_lines(spark.createDataFrame(expected_lines, CSV_LINES)).collect())
+    assert got == want and len(got) == 3
+    assert {r[0] for r in got} == set(files)
+    assert [r.n_fields for r in spark.read.parquet(targets.quarantine).collect()] == [2]
