@@ -6,7 +6,7 @@ review documents into one clean, partitioned, catalog-registered analytics
 table, plus the data-quality and headcount reports that sit on top of it.
 
 Everything is a function from DataFrames to DataFrames (or a job built from
-them), so Catalyst plans, prunes and pushes down the whole pipeline.
+them), so Catalyst plans, prunes and pushes down the whole job.
 """
 
 __version__ = "0.1.0"

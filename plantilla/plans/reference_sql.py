@@ -64,6 +64,17 @@ def _order(name: str, seen: list[str]) -> list[str]:
     return seen
 
 
+def compose_text(body: str, needs: list[str] = ()) -> str:
+    """Statement text ``body`` with the source relations and the named blocks it reads."""
+    ctes = list(SOURCES.items())
+    blocks: list[str] = []
+    for n in needs:
+        _order(n, blocks)
+    ctes += [(b, load(b)) for b in blocks]
+    defs = ",\n".join(f"{k} AS (\n{v}\n)" for k, v in ctes)
+    return f"WITH {defs}\nSELECT * FROM (\n{body.strip().rstrip(';')}\n)"
+
+
 def compose(name: str, sources: dict[str, str] | None = None, before: list[str] = ()) -> str:
     """The statement ``name`` with all it reads defined as CTEs.
 
@@ -106,7 +117,6 @@ def query_sql() -> dict[str, str]:
         "publish_employee_table": "employee_mart",
         "scan_partitioned_parquet": "employee_mart",
         "infer_parquet_table": "employee_mart",
-        "employee_mart_restart": "employee_mart",
         "drop_column": "employee_mart_without_rating",
         "count_by_group": "count_by_group",
         "rating_counts": "rating_counts",
@@ -141,21 +151,12 @@ def query_sql() -> dict[str, str]:
         "multi_project_employees": "multi_project_keys",
         "validation_report": "validation_report",
         "scan_csv": "employee_records",
-        "ingest_employee_files_stream": "employee_records",
         "malformed_csv_lines": "malformed_lines",
         "conform_schema": "conform_documents",
-        "scan_json_array": "conform_documents",
         "malformed_documents": "malformed_documents",
         "scan_catalog_table": "employee_file",
-        "write_partitioned_parquet": "employees_by_department",
-        "append_csv": "employees_with_new_records",
         "write_csv": "review_rows",
         "write_json": "review_rows",
-        "load_documents": "review_rows",
-        "scan_jdbc": "assignment_rows",
-        "write_jdbc": "assignment_rows",
-        "load_csv_to_jdbc": "assignment_rows",
-        "upsert_latest_reviews": "latest_review_per_key",
         "inject_dirty_rows": "employees_with_dirty_rows",
         "department_spelling_variants": "department_spelling_variants",
         "salary_text_repairs": "salary_text_repairs",
