@@ -73,6 +73,35 @@ def table_columns(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """Storage location of a registered table, or None if it is absent."""
+    if not spark.catalog.tableExists(table):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").where("col_name = 'Location'").collect()
+    return rows[0].data_type if rows else None
+
+
+def same_location(a: str, b: str) -> bool:
+    def norm(p: str) -> str:
+        p = p[len("file:"):] if p.startswith("file:") else p
+        while p.startswith("//"):
+            p = p[1:]
+        return p.rstrip("/")
+
+    return norm(a) == norm(b)
+
+
+def register_current(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Register files as a table, re-pointing an existing registration elsewhere.
+
+    The table is external: dropping a stale registration leaves its files alone.
+    """
+    current = table_location(spark, table)
+    if current is not None and not same_location(current, path):
+        spark.sql(f"DROP TABLE {quote(table)}")
+    return register_path(spark, table, path, fmt)
+
+
 def register_path(
     spark: SparkSession, table: str, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None
 ) -> DataFrame:

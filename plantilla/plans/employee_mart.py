@@ -119,32 +119,30 @@ def read_sources(spark: SparkSession, config: MartConfig) -> tuple[DataFrame, Da
     )
 
 
-def _table_location(spark: SparkSession, table: str) -> str | None:
-    if not spark.catalog.tableExists(table):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {catalog.quote(table)}").where("col_name = 'Location'").collect()
-    return rows[0].data_type if rows else None
-
-
-def _same_location(a: str, b: str) -> bool:
-    def norm(p: str) -> str:
-        p = p[len("file:"):] if p.startswith("file:") else p
-        return p.rstrip("/").replace("///", "/")
-
-    return norm(a) == norm(b)
-
+def publish(
+    spark: SparkSession,
+    table: str,
+    path: str,
+    drop_rating: bool = False,
+    properties: dict | None = None,
+    replace_stale: bool = False,
+) -> DataFrame:
+    """Register the written folder as the partitioned table and sync partitions.
 
-def publish(spark: SparkSession, table: str, path: str, drop_rating: bool = False, properties: dict | None = None) -> DataFrame:
-    """Register the written folder as the partitioned table and sync partitions."""
+    A table already registered over another folder is an error, unless
+    ``replace_stale`` re-points it (the table is external: no data is lost).
+    """
     schema = MART
     if drop_rating:
         schema = T.StructType([f for f in MART.fields if f.name != "rendimiento"])
     db, _, _ = table.rpartition(".")
     if db:
         catalog.create_database(spark, db)
-    existing = _table_location(spark, table)
-    if existing is not None and not _same_location(existing, path):
-        raise ValueError(f"table {table} already exists over {existing}, not {path}")
+    existing = catalog.table_location(spark, table)
+    if existing is not None and not catalog.same_location(existing, path):
+        if not replace_stale:
+            raise ValueError(f"table {table} already exists over {existing}, not {path}")
+        spark.sql(f"DROP TABLE {catalog.quote(table)}")
     catalog.create_external_table(spark, table, schema, path, [PARTITION_COLUMN], "parquet", properties or TABLE_PROPERTIES)
     catalog.sync_partitions(spark, table)
     return spark.table(table)
@@ -156,6 +154,7 @@ def run_employee_mart(
     employees: DataFrame | None = None,
     assignments: DataFrame | None = None,
     reviews: DataFrame | None = None,
+    replace_stale_table: bool = False,
 ) -> DataFrame:
     """Run the whole job and return the published table, read by name.
 
@@ -171,7 +170,9 @@ def run_employee_mart(
     rev = conform(reviews, REVIEW, "reviews") if reviews is not None else rev
     mart = build_mart(emp, asg, rev, config.rules)
     write_partitioned_parquet(mart, config.output_path, [PARTITION_COLUMN])
-    table = publish(spark, config.table, config.output_path, config.rules.drop_rating, config.properties)
+    table = publish(
+        spark, config.table, config.output_path, config.rules.drop_rating, config.properties, replace_stale_table
+    )
     spark.sql(f"REFRESH TABLE {catalog.quote(config.table)}")
     return table
 
@@ -210,7 +211,7 @@ _SOURCE_PROPERTY = "plantilla.source"
 def employee_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the employee job over a source folder; the published table by name."""
     cfg = source_folder_config(spark, source_dir)
-    out = run_employee_mart(spark, cfg)
+    out = run_employee_mart(spark, cfg, replace_stale_table=True)
     spark.sql(
         f"ALTER TABLE {catalog.quote(cfg.table)} SET TBLPROPERTIES ('{_SOURCE_PROPERTY}'='{source_dir}')"
     )
@@ -224,7 +225,8 @@ def published_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     table is missing or was published from other sources.
     """
     cfg = source_folder_config(spark, source_dir)
-    if spark.catalog.tableExists(cfg.table):
+    location = catalog.table_location(spark, cfg.table)
+    if location is not None and catalog.same_location(location, cfg.output_path):
         props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {catalog.quote(cfg.table)}").collect()}
         if props.get(_SOURCE_PROPERTY) == source_dir:
             return spark.table(cfg.table)
@@ -236,7 +238,7 @@ def employee_mart_without_rating(spark: SparkSession, source_dir: str) -> DataFr
     cfg = source_folder_config(
         spark, source_dir, table="empresa_db.empleados_final_sin_rendimiento", rules=MartRules(drop_rating=True)
     )
-    return run_employee_mart(spark, cfg)
+    return run_employee_mart(spark, cfg, replace_stale_table=True)
 
 
 def publish_employee_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -69,6 +69,7 @@ def employee_mart_with_new_files(spark: SparkSession, source_dir: str) -> DataFr
         employees=union_sources([base_emp, new_emp]),
         assignments=base_asg,
         reviews=union_sources([base_rev, new_rev]),
+        replace_stale_table=True,
     )
 
 
@@ -80,3 +81,27 @@ def scan_catalog_table(spark: SparkSession, source_dir: str) -> DataFrame:
         spark.sql(f"DROP TABLE {catalog.quote(name)}")
     catalog.create_external_table(spark, name, EMPLOYEE_TEXT, table_path(source_dir, "empleados"))
     return spark.table(name)
+
+
+SOURCE_TABLES = ["empleados", "proyectos_empleados", "evaluaciones", "empleados_lineas", "evaluaciones_json"]
+
+
+def register_sources(spark: SparkSession, source_dir: str, database: str = "empresa_db") -> DataFrame:
+    """Create the namespace and register each raw source table in it.
+
+    Tables are external, over the source folder's files; a registration that
+    points elsewhere is replaced. Returns one row per table with its row
+    count, counted in one job.
+    """
+    from pyspark.sql import functions as F
+
+    catalog.create_database(spark, database)
+    counts = None
+    for name in SOURCE_TABLES:
+        table = f"{database}.{name}"
+        catalog.register_current(spark, table, table_path(source_dir, name), "parquet")
+        part = spark.table(table).agg(F.count(F.lit(1)).alias("filas")).select(
+            F.lit(database).alias("base_datos"), F.lit(name).alias("tabla"), "filas"
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    return counts

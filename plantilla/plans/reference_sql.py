@@ -162,6 +162,7 @@ def query_sql() -> dict[str, str]:
         "salary_text_repairs": "salary_text_repairs",
         "late_loaded_reviews": "late_loaded_reviews",
         "review_date_formats": "review_date_formats",
+        "create_database": "source_table_counts",
     }
     out = {q: compose(name) for q, name in same.items()}
     out["employee_mart_with_new_files"] = mart_with_new_files_sql()

@@ -48,3 +48,20 @@ def test_source_folder_is_never_written(spark, sf_small):
 
     employee_mart(spark, sf_small).count()
     assert sorted(os.listdir(sf_small)) == before
+
+
+def test_dedup_pre_aggregates_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from plantilla.operators.clean import dedup_by_key
+
+    # A third of the rows share one key, as a shared mailbox would.
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot@x")).otherwise(F.concat(F.lit("k"), F.col("id").cast("string"))).alias("email"),
+        (F.col("id") % 97).cast("string").alias("v"),
+    )
+    out = dedup_by_key(rows.repartition(6), "email")
+    plan = _plan(out)
+    assert "partial_min" in plan
+    got = {r.email: r.v for r in out.collect()}
+    assert len(got) == 2001 and got["hot@x"] == "0"
