@@ -52,11 +52,3 @@ def union_sources(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def keys_in_all(frames: Sequence[DataFrame], key: str = "email") -> DataFrame:
-    """Distinct key values present in every frame."""
-    out = frames[0].select(key).distinct()
-    for f in frames[1:]:
-        out = out.join(f.select(key).distinct(), key, "left_semi")
-    return out.select(F.col(key))

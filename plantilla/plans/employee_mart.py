@@ -31,7 +31,7 @@ from plantilla.operators.clean import (
     filter_range_if_present,
     filter_ranges,
 )
-from plantilla.operators.combine import join_sources, rename_columns
+from plantilla.operators.combine import join_sources, project_qualified, rename_columns
 from plantilla.operators.derive import band_column, copy_column, drop_column
 from plantilla.schemas import (
     ASSIGNMENT,
@@ -103,8 +103,7 @@ def build_mart(employees: DataFrame, assignments: DataFrame, reviews: DataFrame,
     a = rename_columns(clean_assignments(assignments, rules.hours_range), {KEY: "email_rds"})
     r = rename_columns(clean_reviews(reviews, rules.review_order), {KEY: "email_mongo"})
     joined = join_sources(e, [(a, "email_rds"), (r, "email_mongo")], KEY)
-    sides = {"e": e, "a": a, "r": r}
-    out = joined.select(*[sides[s][c].alias(c) for s, c in QUALIFIED_COLUMNS])
+    out = project_qualified(joined, {"e": e, "a": a, "r": r}, QUALIFIED_COLUMNS)
     out = band_column(copy_column(out, "rendimiento", "nivel_rendimiento"), "sueldo", "categoria_sueldo")
     out = out.select(*MART_DATA_COLUMNS, PARTITION_COLUMN)
     return drop_column(out, "rendimiento", rules.drop_rating)

@@ -89,7 +89,9 @@ def read_source(spark: SparkSession, spec: SourceSpec, schema: T.StructType, nam
         fmt = opts.pop("format", "json")
         raw = spark.read.format(fmt).options(**opts).schema(schema).load(spec.location)
     elif spec.kind == "csv":
-        raw = spark.read.options(header="true", **opts).schema(schema).csv(spec.location)
+        from plantilla.sources.files import CSV_READ_OPTIONS
+
+        raw = spark.read.options(**{**CSV_READ_OPTIONS, **opts}).schema(schema).csv(spec.location)
     elif spec.kind == "json":
         raw = spark.read.options(**opts).schema(schema).json(spec.location)
     else:

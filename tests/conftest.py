@@ -40,10 +40,3 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def sf_small(data_dir) -> str:
     return os.path.join(data_dir, "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd_dir(data_dir) -> str:
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_dir, "odd")
-    ) else os.path.join(data_dir, "odd")
