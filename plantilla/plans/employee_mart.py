@@ -144,6 +144,8 @@ def publish(
         spark.sql(f"DROP TABLE {catalog.quote(table)}")
     catalog.create_external_table(spark, table, schema, path, [PARTITION_COLUMN], "parquet", properties or TABLE_PROPERTIES)
     catalog.sync_partitions(spark, table)
+    # Drop any file listing cached for the table before it is read again.
+    spark.sql(f"REFRESH TABLE {catalog.quote(table)}")
     return spark.table(table)
 
 
@@ -169,11 +171,9 @@ def run_employee_mart(
     rev = conform(reviews, REVIEW, "reviews") if reviews is not None else rev
     mart = build_mart(emp, asg, rev, config.rules)
     write_partitioned_parquet(mart, config.output_path, [PARTITION_COLUMN])
-    table = publish(
+    return publish(
         spark, config.table, config.output_path, config.rules.drop_rating, config.properties, replace_stale_table
     )
-    spark.sql(f"REFRESH TABLE {catalog.quote(config.table)}")
-    return table
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
@@ -181,8 +181,6 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MART).parquet(path)
 
 
-
-
 def source_folder_config(
     spark: SparkSession, source_dir: str, table: str = "empresa_db.empleados_final", rules: MartRules = MartRules()
 ) -> MartConfig:
@@ -211,9 +209,8 @@ def employee_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the employee job over a source folder; the published table by name."""
     cfg = source_folder_config(spark, source_dir)
     out = run_employee_mart(spark, cfg, replace_stale_table=True)
-    spark.sql(
-        f"ALTER TABLE {catalog.quote(cfg.table)} SET TBLPROPERTIES ('{_SOURCE_PROPERTY}'='{source_dir}')"
-    )
+    quoted = source_dir.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {catalog.quote(cfg.table)} SET TBLPROPERTIES ('{_SOURCE_PROPERTY}'='{quoted}')")
     return out
 
 
