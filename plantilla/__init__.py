@@ -10,3 +10,8 @@ them), so Catalyst plans, prunes and pushes down the whole job.
 """
 
 __version__ = "0.1.0"
+
+from plantilla.plans.employee_mart import MartConfig, MartRules, build_mart, run_employee_mart
+from plantilla.sources.tables import SourceSpec
+
+__all__ = ["MartConfig", "MartRules", "SourceSpec", "build_mart", "run_employee_mart"]

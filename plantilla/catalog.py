@@ -17,7 +17,12 @@ from plantilla.schemas import ddl
 
 def quote(name: str) -> str:
     """Back-quote each part of a possibly qualified name."""
-    return ".".join(f"`{p}`" for p in name.split("."))
+    return ".".join("`" + p.replace("`", "``") + "`" for p in name.split("."))
+
+
+def literal(text: str) -> str:
+    """A SQL string literal for ``text`` (quotes and backslashes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_database(spark: SparkSession, database: str) -> None:
@@ -40,10 +45,10 @@ def create_external_table(
     parts = f" PARTITIONED BY ({', '.join(quote(c) for c in partition_by)})" if partition_by else ""
     props = ""
     if properties:
-        props = " TBLPROPERTIES (" + ", ".join(f"'{k}'='{v}'" for k, v in properties.items()) + ")"
+        props = " TBLPROPERTIES (" + ", ".join(f"{literal(k)}={literal(v)}" for k, v in properties.items()) + ")"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quote(table)} ({ddl(schema)}) USING {fmt}{parts}"
-        f" LOCATION '{location}'{props}"
+        f" LOCATION {literal(location)}{props}"
     )
 
 

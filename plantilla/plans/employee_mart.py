@@ -209,8 +209,10 @@ def employee_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the employee job over a source folder; the published table by name."""
     cfg = source_folder_config(spark, source_dir)
     out = run_employee_mart(spark, cfg, replace_stale_table=True)
-    quoted = source_dir.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"ALTER TABLE {catalog.quote(cfg.table)} SET TBLPROPERTIES ('{_SOURCE_PROPERTY}'='{quoted}')")
+    spark.sql(
+        f"ALTER TABLE {catalog.quote(cfg.table)} SET TBLPROPERTIES"
+        f" ({catalog.literal(_SOURCE_PROPERTY)}={catalog.literal(source_dir)})"
+    )
     return out
 
 

@@ -101,3 +101,11 @@ def test_partition_filter_prunes_folders(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(departamento" in plan and "(departamento" in plan
     assert df.count() == 1
+
+
+def test_publish_over_folder_with_quote_in_name(spark):
+    path = os.path.join(_tmp(), "o'brien mart")
+    rows = [tuple([f"n{i}", f"e{i}", "p", 1, 1, "x", 1, "r", "Alto", "f", "d", "Alto", "Bajo", "IT"]) for i in range(3)]
+    write_partitioned_parquet(spark.createDataFrame(rows, MART), path, ["departamento"])
+    table = "plantilla_test_db.mart_quote"
+    assert publish(spark, table, path).count() == 3
