@@ -222,3 +222,24 @@ def date_text_formats(df: DataFrame, column: str) -> DataFrame:
         .otherwise("otro")
     )
     return df.groupBy(fmt.alias("formato")).agg(F.count(F.lit(1)).alias("n"))
+
+
+# Canonical rating levels, lowest first, and the digit each is also written as.
+RATING_LEVELS = ["Bajo", "Medio", "Alto", "Muy Alto"]
+
+
+def rating_levels(df: DataFrame, column: str) -> DataFrame:
+    """Each distinct rating text, the canonical level it spells and its count.
+
+    A text spells a level when, after trimming white space, collapsing inner
+    runs of white space and lower-casing, it equals the level's name or its
+    position 1 to 4; anything else (NULL included) has no level.
+    """
+    norm = F.lower(F.regexp_replace(F.trim(F.col(column), F.lit(" \t\r\n\f\x0b")), r"\s+", " "))
+    level = None
+    for i, name in enumerate(RATING_LEVELS, start=1):
+        test = norm.isin(name.lower(), str(i))
+        level = F.when(test, F.lit(name)) if level is None else level.when(test, F.lit(name))
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias("n")).select(
+        F.col(column), level.alias("nivel_canonico"), "n"
+    )

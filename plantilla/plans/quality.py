@@ -73,3 +73,48 @@ def late_loaded_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_date_formats(spark: SparkSession, source_dir: str) -> DataFrame:
     """How review dates are written, so the text can later be parsed safely."""
     return profile.date_text_formats(reviews(spark, source_dir).select("fecha_ultima_evaluacion"), "fecha_ultima_evaluacion")
+
+
+def hours_lost_by_collapse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per project: hours of all valid assignment rows against the hours the
+    published table keeps after collapsing each employee to one row."""
+    from pyspark.sql import functions as F
+
+    from plantilla.functions import is_not_blank
+    from plantilla.plans.employee_mart import published_mart
+
+    valid = assignments(spark, source_dir).where(is_not_blank("email") & F.col("horas_trabajadas").between(0, 250))
+    before = valid.groupBy("proyecto").agg(F.sum(F.col("horas_trabajadas").cast("bigint")).alias("horas_validas"))
+    kept = (
+        published_mart(spark, source_dir)
+        .groupBy("proyecto")
+        .agg(F.sum(F.col("horas_trabajadas").cast("bigint")).alias("horas_publicadas"))
+    )
+    return before.join(kept, before["proyecto"].eqNullSafe(kept["proyecto"]), "full_outer").select(
+        F.coalesce(before["proyecto"], kept["proyecto"]).alias("proyecto"),
+        F.coalesce("horas_validas", F.lit(0)).cast("bigint").alias("horas_validas"),
+        F.coalesce("horas_publicadas", F.lit(0)).cast("bigint").alias("horas_publicadas"),
+    )
+
+
+def review_coverage_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per department: cleaned employees, and how many of them the inner joins
+    drop for lack of a cleaned assignment or a cleaned review."""
+    from pyspark.sql import functions as F
+
+    from plantilla.plans import steps
+
+    e = steps.clean_employees(spark, source_dir).select("email", "departamento")
+    a = steps.clean_assignments(spark, source_dir).select("email").withColumn("con_asignacion", F.lit(True))
+    r = steps.clean_reviews(spark, source_dir).select("email").withColumn("con_evaluacion", F.lit(True))
+    joined = e.join(a, "email", "left").join(r, "email", "left")
+    return joined.groupBy("departamento").agg(
+        F.count(F.lit(1)).alias("empleados"),
+        F.count(F.when(F.col("con_asignacion").isNull(), 1)).alias("sin_asignacion"),
+        F.count(F.when(F.col("con_evaluacion").isNull(), 1)).alias("sin_evaluacion"),
+    )
+
+
+def rating_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rating texts with the canonical level they spell, and their counts."""
+    return profile.rating_levels(reviews(spark, source_dir).select("rendimiento"), "rendimiento")

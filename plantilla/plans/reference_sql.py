@@ -35,6 +35,8 @@ DEPENDS = {
     "employee_records": ["csv_fields"],
     "malformed_lines": ["csv_fields"],
     "employees_with_new_records": ["employee_records"],
+    "hours_lost_by_collapse": ["employee_mart"],
+    "review_coverage_by_department": ["clean_employees", "clean_assignments", "clean_reviews"],
 }
 for _report in [
     "count_by_group",
@@ -163,6 +165,9 @@ def query_sql() -> dict[str, str]:
         "late_loaded_reviews": "late_loaded_reviews",
         "review_date_formats": "review_date_formats",
         "create_database": "source_table_counts",
+        "hours_lost_by_collapse": "hours_lost_by_collapse",
+        "review_coverage_by_department": "review_coverage_by_department",
+        "rating_spellings": "rating_spellings",
     }
     out = {q: compose(name) for q, name in same.items()}
     out["employee_mart_with_new_files"] = mart_with_new_files_sql()
