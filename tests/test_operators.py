@@ -145,3 +145,21 @@ def test_job_names_missing_required_column(spark, tmp_path):
     with pytest.raises(ValueError, match="horas_trabajadas"):
         run_employee_mart(spark, cfg)
     assert not (tmp_path / "out").exists()
+
+
+def test_cleaning_is_idempotent_and_mart_keys_are_the_intersection(spark, sf_small):
+    from plantilla.plans.employee_mart import clean_assignments, clean_employees, clean_reviews
+    from plantilla.plans.steps import assignments, employees, reviews
+
+    e, a, r = employees(spark, sf_small), assignments(spark, sf_small), reviews(spark, sf_small)
+    for clean, raw in [(clean_employees, e), (clean_assignments, a), (clean_reviews, r)]:
+        once = clean(raw)
+        twice = clean(once)
+        assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    mart = build_mart(e, a, r)
+    keys = [row.email for row in mart.select("email").collect()]
+    assert len(keys) == len(set(keys))
+    inter = clean_employees(e).select("email").intersect(clean_assignments(a).select("email")).intersect(
+        clean_reviews(r).select("email")
+    )
+    assert set(keys) == {row.email for row in inter.collect()}
