@@ -70,14 +70,15 @@ def merge_batch(batch: DataFrame, table: KeyedTable) -> None:
         # At most ``buckets`` rows, so broadcasting them is bounded.
         touched = candidates.select(BUCKET).distinct()
         stored = spark.read.schema(_STORED).parquet(table.path).join(F.broadcast(touched), BUCKET, "left_semi")
-        merged = dedup_by_key(stored.unionByName(candidates), "email", order="_id", latest=True)
+        rows = stored.unionByName(candidates)
     else:
-        merged = candidates
-    # Rebalancing on the bucket keeps each bucket's rows in few files while
-    # adaptive execution splits a large bucket over several writers.
+        rows = candidates
+    # The bucket is a function of the key, so partitioning by bucket already
+    # clusters each key: the merge and the bucket files need this one shuffle,
+    # and each task writes whole buckets.
+    merged = dedup_by_key(rows.repartition(BUCKET), [BUCKET, "email"], order="_id", latest=True)
     (
-        merged.hint("rebalance", BUCKET)
-        .write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(table.path)
