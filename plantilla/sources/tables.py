@@ -88,6 +88,9 @@ def read_source(spark: SparkSession, spec: SourceSpec, schema: T.StructType, nam
     elif spec.kind == "documents":
         fmt = opts.pop("format", "json")
         raw = spark.read.format(fmt).options(**opts).schema(schema).load(spec.location)
+        if "_id" in schema.fieldNames():
+            # Document ids exported as {"$oid": "..."} objects read as their hex text.
+            raw = raw.withColumn("_id", F.coalesce(F.get_json_object("_id", "$['$oid']"), F.col("_id")))
     elif spec.kind == "csv":
         from plantilla.sources.files import CSV_READ_OPTIONS
 

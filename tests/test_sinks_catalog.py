@@ -109,3 +109,16 @@ def test_publish_over_folder_with_quote_in_name(spark):
     write_partitioned_parquet(spark.createDataFrame(rows, MART), path, ["departamento"])
     table = "plantilla_test_db.mart_quote"
     assert publish(spark, table, path).count() == 3
+
+
+def test_document_source_unwraps_object_ids(spark):
+    from plantilla.sources.tables import SourceSpec, read_source
+
+    path = os.path.join(_tmp(), "docs.json")
+    with open(path, "w", encoding="utf-8") as f:
+        # Made-up review documents, one with an exported object id.
+        f.write('{"_id": {"$oid": "65e2145d000022000000005a"}, "email": "a@x", "rendimiento": 3}\n')
+        f.write('{"_id": "65e2145d000022000000005b", "email": "b@x", "rendimiento": "Alto"}\n')
+    df = read_source(spark, SourceSpec("documents", path, {"format": "json"}), REVIEW, "reviews")
+    got = {r.email: (r._id, r.rendimiento) for r in df.collect()}
+    assert got == {"a@x": ("65e2145d000022000000005a", "3"), "b@x": ("65e2145d000022000000005b", "Alto")}
