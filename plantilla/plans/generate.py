@@ -119,9 +119,14 @@ def generate_reviews(keys: DataFrame, cfg: GeneratorConfig) -> DataFrame:
         " ", _choice(cfg.seed, "sujeto", SUBJECTS), _choice(cfg.seed, "verbo", VERBS), _choice(cfg.seed, "objeto", OBJECTS)
     )
     days = _int_between(cfg.seed, "fecha", *REVIEW_DAYS_AGO)
-    date = F.date_format(F.date_sub(F.lit(cfg.as_of), days), "yyyy-MM-dd")
+    review_day = F.date_sub(F.lit(cfg.as_of), days)
+    date = F.date_format(review_day, "yyyy-MM-dd")
+    # Ids start with the load time in Unix seconds (8 hex digits): loaded up to
+    # three days after the review, counted in whole UTC days from the epoch.
+    epoch_day = F.datediff(review_day, F.lit(dt.date(1970, 1, 1))).cast("bigint")
+    loaded = epoch_day * 86400 + _int_between(cfg.seed, "carga", 0, 3 * 86400 - 1)
     return keys.select(
-        F.lower(F.format_string("%024x", F.col("id"))).alias("_id"),
+        F.lower(F.format_string("%08x%016x", loaded, F.col("id"))).alias("_id"),
         "email",
         _choice(cfg.seed, "rendimiento", RATINGS).alias("rendimiento"),
         F.concat(_choice(cfg.seed, "feedback", FEEDBACK), F.lit(". "), sentence).alias("feedback_ultimo_mes"),

@@ -35,3 +35,15 @@ def test_domains_and_key_consistency(spark):
     rev = generate_reviews(keys, cfg).collect()
     assert all("2025-12-15" <= r.fecha_ultima_evaluacion <= "2026-03-10" for r in rev)
     assert {r.email for r in emp} == {r.email for r in asg} == {r.email for r in rev}
+
+
+def test_review_ids_carry_load_time(spark):
+    from pyspark.sql import functions as F
+
+    from plantilla.operators.profile import late_loads, load_day
+
+    cfg = GeneratorConfig(employees=300)
+    rev = generate_reviews(generate_keys(spark, cfg), cfg)
+    delay = F.datediff(load_day("_id"), F.to_date("fecha_ultima_evaluacion"))
+    assert rev.select(F.min(delay), F.max(delay)).first() == (0, 2)
+    assert rev.select("_id").distinct().count() == 300 and late_loads(rev).count() == 0
