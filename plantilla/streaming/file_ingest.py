@@ -49,9 +49,10 @@ def read_arriving_csv_files(spark: SparkSession, landing: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     files = reader.text(landing, wholetext=True)
     root = _qualified(spark, landing)
-    # File paths arrive URL-encoded; '+' stays literal, so protect it first.
-    relative = F.substring(F.col("_metadata.file_path"), len(root) + 1, 1 << 30)
-    archivo = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    # File paths arrive URL-encoded ('+' stays literal, so it is protected
+    # first); the landing root is plain text, so decode before cutting it off.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    archivo = F.substring(full, len(root) + 1, 1 << 30)
     parts = F.split(F.col("value"), "\n", -1)
     exploded = files.select(archivo.alias("archivo"), F.size(parts).alias("n"), F.posexplode(parts).alias("pos", "texto"))
     last_empty = (F.col("pos") == F.col("n") - 1) & (F.col("texto") == "")

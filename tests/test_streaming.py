@@ -58,7 +58,7 @@ def test_ingest_reads_csv_text_files(spark):
     from plantilla.streaming.file_ingest import read_arriving_csv_files
 
     root = _tmp()
-    landing = os.path.join(root, "entrada")
+    landing = os.path.join(root, "entrada 100%+")
     targets = file_ingest.IngestTargets(f"{root}/rec", f"{root}/bad", f"{root}/chk")
     # Made-up employee CSV files: BOM and CRLF, LF without a final newline, odd names.
     files = {
