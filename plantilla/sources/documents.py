@@ -3,7 +3,8 @@
 Documents are parsed by Spark's JSON reader inside the JVM. Each wanted
 top-level field is read as text: a JSON string gives its decoded value, any
 other value (number, object, list) its compact JSON text, and a missing or
-null field NULL. A document that is not valid JSON is set aside.
+null field NULL. A document that is not exactly one valid JSON value is set
+aside; one that is valid but not an object has no fields, so all are NULL.
 """
 
 from __future__ import annotations
@@ -15,24 +16,33 @@ from pyspark.sql import types as T
 from plantilla.schemas import REVIEW_COLUMNS
 
 _FIELDS = [c for c in REVIEW_COLUMNS if c != "_id"]
-_CORRUPT = "__corrupt"
 _PARSED = "__doc"
+_VALID = "__valid"
 
-# Reading schema of one document: the four review fields as text, plus the
-# corrupt-record marker that the parser fills for invalid JSON.
-_DOC_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in _FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
-)
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# Reading schema of one document: the four review fields as text.
+_DOC_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in _FIELDS])
+_STRICT = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+
+
+def is_one_json_value(text: F.Column) -> F.Column:
+    """True when the text is exactly one valid JSON value (never NULL).
+
+    The parser stops after the first value and ignores what follows, so the
+    text is checked as the first element of ``[text,0]``: anything after the
+    value, or no value at all, breaks that two-element array.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
+    parsed = F.from_json(wrapped, T.ArrayType(T.StringType()), _STRICT)
+    return F.coalesce(F.size(parsed) == 2, F.lit(False))
 
 
 def _parse(docs: DataFrame, text_col: str) -> DataFrame:
-    parsed = F.from_json(F.col(text_col), _DOC_SCHEMA, _JSON_OPTIONS)
-    return docs.withColumn(_PARSED, parsed)
+    parsed = F.from_json(F.col(text_col), _DOC_SCHEMA, _STRICT)
+    return docs.withColumn(_PARSED, parsed).withColumn(_VALID, is_one_json_value(F.col(text_col)))
 
 
 def _is_valid() -> F.Column:
-    return F.col(_PARSED).isNotNull() & F.col(f"{_PARSED}.{_CORRUPT}").isNull()
+    return F.col(_VALID)
 
 
 def conform_documents(docs: DataFrame, id_col: str = "_id", text_col: str = "documento") -> DataFrame:

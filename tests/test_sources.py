@@ -62,3 +62,21 @@ def test_documents_conform_and_quarantine(spark):
     assert got["2"].email is None and got["2"].rendimiento is None
     assert got["4"].feedback_ultimo_mes == "Bien 🙂.\nSigue"
     assert [r._id for r in malformed_documents(df).collect()] == ["3"]
+
+
+def test_document_validity_is_strict(spark):
+    # Made-up documents: trailing content, non-object values and broken ones.
+    docs = [
+        ("1", '{"email": "a@x"} x'),
+        ("2", '{"email": "a@x"}{"email": "b@x"}'),
+        ("3", "null"),
+        ("4", "[1, 2]"),
+        ("5", '  {"email": "c@x"}\n'),
+        ("6", '{"email": NaN}'),
+        ("7", ""),
+        ("8", '{"email": "d@x",}'),
+    ]
+    df = spark.createDataFrame(docs, RAW_DOCUMENTS)
+    good = {r._id: r.email for r in conform_documents(df).collect()}
+    assert good == {"3": None, "4": None, "5": "c@x"}
+    assert sorted(r._id for r in malformed_documents(df).collect()) == ["1", "2", "6", "7", "8"]
