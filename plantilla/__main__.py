@@ -1,6 +1,6 @@
 """Run the employee job from the command line.
 
-    spark-submit --py-files plantilla.zip -m plantilla \\
+    spark-submit --py-files plantilla.zip plantilla/__main__.py \\
         --employees table:empresa_db.empleados \\
         --assignments jdbc:proyectos_empleados --jdbc-url jdbc:postgresql://db/rrhh --jdbc-driver org.postgresql.Driver \\
         --reviews documents:/landing/evaluaciones --documents-format json \\
