@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
