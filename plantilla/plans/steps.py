@@ -31,26 +31,32 @@ HOURS = (0, 250)
 
 
 def employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The employee file with its six text columns."""
     return read_table(spark, source_dir, "empleados", EMPLOYEE_TEXT)
 
 
 def assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The assignment table with its four typed columns."""
     return read_table(spark, source_dir, "proyectos_empleados", ASSIGNMENT)
 
 
 def reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The review collection with its five text columns."""
     return read_table(spark, source_dir, "evaluaciones", REVIEW)
 
 
 def clean_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees after deduplication, key test, lenient casts and ranges."""
     return job.clean_employees(employees(spark, source_dir), SALARY, TENURE)
 
 
 def clean_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assignments after deduplication, key test and the hours range."""
     return job.clean_assignments(assignments(spark, source_dir), HOURS)
 
 
 def clean_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews after deduplication (latest loaded) and the key test."""
     return job.clean_reviews(reviews(spark, source_dir))
 
 
@@ -65,40 +71,49 @@ def latest_review_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assignment rows with exact repeats removed."""
     return _distinct_rows(assignments(spark, source_dir))
 
 
 def filter_blank_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews whose e-mail is not NULL, empty or only spaces."""
     return _filter_blank_keys(reviews(spark, source_dir), "email")
 
 
 def cast_if_present(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees with salary and tenure read leniently as integers."""
     return _cast_if_present(employees(spark, source_dir), ("sueldo", "antiguedad"))
 
 
 def filter_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees whose salary and tenure lie within the inclusive bounds."""
     typed = _cast_if_present(employees(spark, source_dir), ("sueldo", "antiguedad"))
     return _filter_ranges(typed, {"sueldo": SALARY, "antiguedad": TENURE})
 
 
 def filter_range_if_present(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assignments with hours from 0 to 250."""
     return _filter_range_if_present(assignments(spark, source_dir), "horas_trabajadas", *HOURS)
 
 
 def filter_positive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees with a salary above zero."""
     typed = _cast_if_present(employees(spark, source_dir), ("sueldo", "antiguedad"))
     return _filter_positive(typed, "sueldo")
 
 
 def rename_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assignments with the key renamed so it cannot clash in a join."""
     return _rename_columns(assignments(spark, source_dir), {"email": "email_rds"})
 
 
 def copy_column(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews with the rating level added as a copy of the rating."""
     return _copy_column(reviews(spark, source_dir), "rendimiento", "nivel_rendimiento")
 
 
 def band_column(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each employee row's salary band."""
     typed = _cast_if_present(employees(spark, source_dir), ("sueldo",))
     return _band_column(typed.select("email", "sueldo"), "sueldo", "categoria_sueldo")
 
