@@ -10,9 +10,10 @@ so every composed statement reads only the raw tables.
 from __future__ import annotations
 
 from functools import cache
-from pathlib import Path
+from importlib import resources
 
-SQL_DIR = Path(__file__).parent / "sql"
+# The statements ship inside the package, so they load from an archive too.
+SQL_DIR = resources.files("plantilla.plans") / "sql"
 
 # Raw tables behind the source relations.
 SOURCES = {
@@ -55,7 +56,7 @@ for _report in [
 
 @cache
 def load(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
+    return SQL_DIR.joinpath(f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
 
 
 def _order(name: str, seen: list[str]) -> list[str]:
