@@ -36,12 +36,12 @@ def dedup_by_key(
     rest = [c for c in df.columns if c not in keys and c not in order]
     # Struct comparison is field by field with NULL lowest, i.e. the order of
     # ORDER BY c1, c2, ... NULLS FIRST.
-    ranked = F.struct(*[F.col(c) for c in order + rest])
+    ranked = F.struct(*[F.col(f"`{c}`").alias(c) for c in order + rest])
     pick = F.max(ranked) if order and latest else F.min(ranked)
     return (
-        df.groupBy(*keys)
+        df.groupBy(*[F.col(f"`{k}`") for k in keys])
         .agg(pick.alias(_PICK))
-        .select(*[F.col(k) if k in keys else F.col(f"{_PICK}.{k}").alias(k) for k in df.columns])
+        .select(*[F.col(f"`{k}`") if k in keys else F.col(_PICK).getField(k).alias(k) for k in df.columns])
     )
 
 

@@ -163,3 +163,9 @@ def test_cleaning_is_idempotent_and_mart_keys_are_the_intersection(spark, sf_sma
         clean_reviews(r).select("email")
     )
     assert set(keys) == {row.email for row in inter.collect()}
+
+
+def test_dedup_keeps_odd_column_names(spark):
+    df = spark.createDataFrame([("k", "2", "b"), ("k", "1", "a")], "`e.mail` string, `antigüedad` string, `x y` string")
+    out = dedup_by_key(df, "e.mail")
+    assert out.columns == ["e.mail", "antigüedad", "x y"] and [tuple(r) for r in out.collect()] == [("k", "1", "a")]
