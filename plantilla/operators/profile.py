@@ -243,3 +243,31 @@ def rating_levels(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("n")).select(
         F.col(column), level.alias("nivel_canonico"), "n"
     )
+
+
+def changes_between(old: DataFrame, new: DataFrame, key: str = "email") -> DataFrame:
+    """Rows added, removed or changed between two tables with a unique key.
+
+    One row per key that differs: ``cambio`` is ``alta`` (only in ``new``),
+    ``baja`` (only in ``old``) or ``modificado``, and for changed rows
+    ``columnas`` lists the columns whose values differ (NULL equals NULL).
+    One shuffle join on the key.
+    """
+    cols = [c for c in new.columns if c != key]
+    o = old.select(F.col(key), F.struct(*cols).alias("o"))
+    n = new.select(F.col(key), F.struct(*cols).alias("n"))
+    joined = o.join(n, key, "full_outer")
+    change = (
+        F.when(F.col("o").isNull(), F.lit("alta"))
+        .when(F.col("n").isNull(), F.lit("baja"))
+        .when(~F.col("o").eqNullSafe(F.col("n")), F.lit("modificado"))
+    )
+    differing = F.filter(
+        F.array(*[F.when(~F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")), F.lit(c)) for c in cols]),
+        lambda x: x.isNotNull(),
+    )
+    return joined.select(
+        F.col(key),
+        change.alias("cambio"),
+        F.when(change == "modificado", differing).alias("columnas"),
+    ).where(F.col("cambio").isNotNull())

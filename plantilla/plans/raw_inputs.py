@@ -105,3 +105,13 @@ def register_sources(spark: SparkSession, source_dir: str, database: str = "empr
         )
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+def new_files_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What newly arrived employee files and review exports change in the
+    published employee table: employees added, dropped or changed, by e-mail."""
+    from plantilla.operators.profile import changes_between
+
+    base = job.published_mart(spark, source_dir)
+    extended = employee_mart_with_new_files(spark, source_dir)
+    return changes_between(base, extended, "email")

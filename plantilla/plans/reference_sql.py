@@ -172,4 +172,24 @@ def query_sql() -> dict[str, str]:
     }
     out = {q: compose(name) for q, name in same.items()}
     out["employee_mart_with_new_files"] = mart_with_new_files_sql()
+    out["new_files_changes"] = new_files_changes_sql()
     return out
+
+
+def new_files_changes_sql() -> str:
+    """Changes by e-mail between the table built from the base sources and the
+    table built from sources extended by new files and documents."""
+    cols = [
+        "nombre", "puesto", "sueldo", "antiguedad", "proyecto", "horas_trabajadas", "rol", "rendimiento",
+        "feedback_ultimo_mes", "fecha_ultima_evaluacion", "nivel_rendimiento", "categoria_sueldo", "departamento",
+    ]
+    differing = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in cols)
+    same = " AND ".join(f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in cols)
+    return (
+        f"WITH old AS (\n{compose('employee_mart')}\n),\nnew AS (\n{mart_with_new_files_sql()}\n)\n"
+        "SELECT coalesce(o.email, n.email) AS email,\n"
+        "  CASE WHEN o.email IS NULL THEN 'alta' WHEN n.email IS NULL THEN 'baja' ELSE 'modificado' END AS cambio,\n"
+        f"  CASE WHEN o.email IS NOT NULL AND n.email IS NOT NULL THEN list_filter([{differing}], lambda x: x IS NOT NULL) END AS columnas\n"
+        "FROM old o FULL OUTER JOIN new n ON o.email = n.email\n"
+        f"WHERE o.email IS NULL OR n.email IS NULL OR NOT ({same})"
+    )
