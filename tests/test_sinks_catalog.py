@@ -122,3 +122,15 @@ def test_document_source_unwraps_object_ids(spark):
     df = read_source(spark, SourceSpec("documents", path, {"format": "json"}), REVIEW, "reviews")
     got = {r.email: (r._id, r.rendimiento) for r in df.collect()}
     assert got == {"a@x": ("65e2145d000022000000005a", "3"), "b@x": ("65e2145d000022000000005b", "Alto")}
+
+
+def test_csv_source_kind_reads_back_what_was_written(spark):
+    from plantilla.schemas import EMPLOYEE_TEXT
+    from plantilla.sources.tables import SourceSpec, read_source
+
+    # Made-up employee rows with padding, empty text and NULL.
+    rows = [(" Ana ", "a@x", "IT", "", "30000", None), ("Luis, hijo", "b@x", None, "Dev", " 1 ", "2")]
+    path = os.path.join(_tmp(), "emp")
+    write_csv(spark.createDataFrame(rows, EMPLOYEE_TEXT), path)
+    back = read_source(spark, SourceSpec("csv", path), EMPLOYEE_TEXT, "employees")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
