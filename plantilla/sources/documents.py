@@ -21,7 +21,7 @@ _VALID = "__valid"
 
 # Reading schema of one document: the four review fields as text.
 _DOC_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in _FIELDS])
-_STRICT = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+_STRICT = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def is_one_json_value(text: F.Column) -> F.Column:

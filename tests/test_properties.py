@@ -78,3 +78,47 @@ def test_lenient_int_matches_reference(spark, values):
     got = {r.i: r.v for r in df.select("i", lenient_int("s").alias("v")).collect()}
     for i, s in enumerate(values):
         assert got[i] == lenient_reference(s), repr(s)
+
+
+def json_reference(text: str) -> bool:
+    """Strict JSON: one value, nothing after it, no NaN or Infinity."""
+    import json
+
+    def refuse(name):
+        raise ValueError(name)
+
+    try:
+        json.loads(text, parse_constant=refuse)
+        return True
+    except ValueError:
+        return False
+
+
+json_values = st.recursive(
+    st.none() | st.booleans() | st.integers(-1000, 1000) | st.text(alphabet="ab é\"\\", max_size=4),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(alphabet="ab", max_size=2), inner, max_size=3),
+    max_leaves=6,
+)
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.one_of(
+            json_values.map(lambda v: __import__("json").dumps(v, ensure_ascii=False)),
+            st.tuples(json_values, st.text(alphabet=' x,]}{"', max_size=3)).map(
+                lambda t: __import__("json").dumps(t[0]) + t[1]
+            ),
+            st.text(alphabet="{}[]\":,01 a'", max_size=10),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_json_validity_matches_reference(spark, docs):
+    from plantilla.sources.documents import is_one_json_value
+
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(docs)], "i int, s string")
+    got = {r.i: r.v for r in df.select("i", is_one_json_value(F.col("s")).alias("v")).collect()}
+    for i, s in enumerate(docs):
+        assert got[i] == json_reference(s), repr(s)
