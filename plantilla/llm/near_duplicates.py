@@ -72,8 +72,12 @@ def _shingle_rows(shingle: int):
         for batch in batches:
             for row, end, data, bounds in pieces(batch.column("_text"), _PIECE):
                 _, (document, hashes, weight), sketch = _sketched(data, bounds, shingle)
-                first = np.searchsorted(document, np.arange(end - row + 1))
-                each = np.stack([hashes >> np.uint64(32), np.minimum(weight, (1 << 32) - 1).astype(np.uint64)], axis=1).astype("<u4")
+                # half of a hash is enough within two documents; the shingles of one that share it count as one
+                half = hashes >> np.uint64(32)
+                one = np.flatnonzero(np.concatenate([[True], (half[1:] != half[:-1]) | (document[1:] != document[:-1])])) if len(half) else half.astype(np.int64)
+                weight = np.add.reduceat(weight, one) if len(one) else weight
+                first = np.searchsorted(document[one], np.arange(end - row + 1))
+                each = np.stack([half[one], np.minimum(weight, (1 << 32) - 1).astype(np.uint64)], axis=1).astype("<u4")
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("node").slice(row, end - row),

@@ -13,7 +13,7 @@ from plantilla.llm.boosted_trees import Trees, fit_trees
 from plantilla.llm.saved import saved
 from plantilla.llm.words import pieces, split_words
 
-#: Labelled documents that a model is fitted on at most, chosen by a hash of their ids.
+#: About how many labelled documents a model is fitted on at most, chosen by a hash of their ids.
 FIT_ROWS = 40_000
 
 #: Score from which a document counts as good.
@@ -99,9 +99,10 @@ def statistics_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def fit_quality(statistics: DataFrame, labels: DataFrame, most_rows: int = FIT_ROWS, id_col: str = "doc_id", label_col: str = "quality") -> Trees:
-    """Fit the trees on up to ``most_rows`` labelled documents; rows without an id or a label are left out."""
+    """Fit the trees on all labelled documents, or on about ``most_rows`` of them if there are more; rows without an id or a label are left out."""
     known = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label")).dropna()
-    known = known.orderBy(F.xxhash64("id"), "label").limit(most_rows)
+    part = most_rows / max(known.count(), 1)
+    known = known.where(F.shiftrightunsigned(F.xxhash64("id"), 11) / float(1 << 53) < part)
     rows = statistics.join(known, "id").select("statistics", "label").toPandas()
     features = np.frombuffer(b"".join(map(bytes, rows["statistics"])), dtype=np.float32).reshape(len(rows), -1)
     return fit_trees(features, rows["label"].to_numpy())

@@ -15,5 +15,5 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,7 +21,7 @@ from plantilla.llm.masked_network import CLASSES, Network, Trainer, neighbours
 from plantilla.llm.saved import saved
 from plantilla.llm.words import PUNCTUATION, mix, pieces, split_words
 
-#: Words with a class of their own, and words whose own counts are sent to all tasks.
+#: Words with a class of their own, and the most words whose own counts are sent to all tasks.
 OWN_CLASS, KNOWN_WORDS = 128, 1 << 16
 
 #: One word in so many is masked in each training round.
@@ -85,7 +85,11 @@ def _count_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_vocabulary(texts: DataFrame) -> Vocabulary:
     """Count the words of all texts."""
     counts = saved(texts.mapInArrow(_count_rows, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    # the most frequent words: those above a count that at most KNOWN_WORDS of them reach
+    steps = counts.groupBy(F.floor(F.log2("n") * 16).alias("step")).count().orderBy(F.desc("step")).toPandas()
+    reached = steps["step"][steps["count"].cumsum() <= KNOWN_WORDS]
+    least = int(reached.min()) if len(reached) else 1 << 16
+    top = counts.where(F.floor(F.log2("n") * 16) >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     hashed = OWN_CLASS + F.expr(f"CAST(((word & {CLASSES - OWN_CLASS - 1})) AS int)")
     totals = counts.groupBy(hashed.alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
     word, n = top["word"].to_numpy(dtype=np.int64).view(np.uint64), top["n"].to_numpy(dtype=np.float64)

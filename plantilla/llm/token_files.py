@@ -3,12 +3,13 @@
 A token folder holds two Parquet tables: ``code``, one row with the bit length
 of every id's Huffman code, and ``blocks``. A block is decoded without any
 other: it has the packed ids of some whole documents, the bit position of every
-256th id, and the documents' ids and lengths. Blocks ordered by ``shard`` and
+256th id, the documents' ids and lengths, and how many ids its shard has before it. Blocks ordered by ``shard`` and
 ``block`` hold the documents in ascending order of their ids.
 """
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -39,13 +40,22 @@ def _encoder(definition: str) -> CachedEncoder:
     return _encoders[key]
 
 
+def packed_type(tokenizer: str) -> np.dtype:
+    """How ids are packed between steps: little-endian, in 16 bits where all of the tokenizer's ids fit."""
+    from tokenizers import Tokenizer
+
+    highest = max(Tokenizer.from_str(tokenizer).get_vocab(with_added_tokens=True).values())
+    return np.dtype("<u2" if highest < 1 << 16 else "<u4")
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, end_id: int | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The ids of every whole text: the document's id, and ``ids`` as little-endian 32-bit integers packed in bytes.
+    """The ids of every whole text: the document's id, and ``ids`` packed in bytes (see ``packed_type``).
 
     ``tokenizer`` is the content of a tokenizers JSON file with a byte-level BPE
     model. ``end_id`` closes every document; a null or empty text has only that.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    kind = packed_type(tokenizer)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
@@ -55,9 +65,9 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int | None, id_col: st
                 if end_id is not None:
                     ids = np.insert(ids, np.cumsum(counts), end_id)
                     counts = counts + 1
-                offsets = np.concatenate([[0], np.cumsum(counts)]) * 4
+                offsets = np.concatenate([[0], np.cumsum(counts)]) * kind.itemsize
                 packed = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), end - row, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids.astype("<u4"))]
+                    pa.large_binary(), end - row, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids.astype(kind))]
                 )
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, end - row), packed.cast(pa.binary())], names=["id", "ids"])
 
@@ -65,38 +75,41 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int | None, id_col: st
     return texts.mapInArrow(rows, f"id {texts.schema['id'].dataType.simpleString()}, ids binary")
 
 
-def _count_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        for ids in batch.column("ids"):
-            more = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"))
+def _count_rows(kind: np.dtype):
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            more = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), dtype=kind))
             if len(more) > len(counts):
                 counts, more = more, counts
             counts[: len(more)] += more
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["token", "n"])
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["token", "n"])
+
+    return rows
 
 
-def _block_rows(lengths: bytes):
+def _block_rows(lengths: bytes, kind: np.dtype):
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(np.frombuffer(lengths, dtype=np.uint8))
-        ids, names, size, block = [], [], 0, 0
+        ids, names, size, block, before = [], [], 0, 0, 0
 
         def packed() -> pa.RecordBatch:
-            joined = np.frombuffer(b"".join(ids), dtype="<u4")
+            joined = np.frombuffer(b"".join(ids), dtype=kind)
             bits, checkpoints = code.encode(joined)
-            sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
+            sizes = np.array([len(x) // kind.itemsize for x in ids], dtype=np.int64)
             listed = pa.array([0, len(names)], pa.int32())
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array([block]),
+                    pa.array([before]),
                     pa.array([len(joined)]),
                     pa.array([bits]),
                     pa.ListArray.from_arrays(pa.array([0, len(checkpoints)], pa.int32()), pa.array(checkpoints)),
                     pa.ListArray.from_arrays(listed, pa.array(names, id_type)),
                     pa.ListArray.from_arrays(listed, pa.array(sizes)),
                 ],
-                names=["block", "n_ids", "bits", "checkpoints", "documents", "sizes"],
+                names=["block", "before", "n_ids", "bits", "checkpoints", "documents", "sizes"],
             )
 
         for batch in batches:
@@ -104,10 +117,10 @@ def _block_rows(lengths: bytes):
             for name, own in zip(batch.column("id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
                 ids.append(own)
                 names.append(name)
-                size += len(own) // 4
+                size += len(own) // kind.itemsize
                 if size >= BLOCK_IDS:
                     yield packed()
-                    ids, names, size, block = [], [], 0, block + 1
+                    ids, names, size, block, before = [], [], 0, block + 1, before + size
         if names:
             yield packed()
 
@@ -120,8 +133,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
     Null ids come first; rows that share an id follow each other.
     """
     spark = docs.sparkSession
+    kind = packed_type(tokenizer)
     encoded = saved(encode_texts(docs, tokenizer, end_id, id_col, text_col), "token-ids")
-    found = encoded.select("ids").mapInArrow(_count_rows, "token long, n long").groupBy("token").sum("n").toPandas()
+    found = encoded.select("ids").mapInArrow(_count_rows(kind), "token long, n long").groupBy("token").sum("n").toPandas()
     counts = np.zeros(int(found["token"].max()) + 1 if len(found) else 1, dtype=np.int64)
     counts[found["token"].to_numpy(dtype=np.int64)] = found["sum(n)"].to_numpy(dtype=np.int64)
     lengths = code_lengths(counts).tobytes()
@@ -131,11 +145,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
         encoded.repartitionByRange(shards, "id")
         .sortWithinPartitions("id", "ids")
         .mapInArrow(
-            _block_rows(lengths),
-            f"block long, n_ids long, bits binary, checkpoints array<long>, documents array<{id_type}>, sizes array<long>",
+            _block_rows(lengths, kind),
+            f"block long, before long, n_ids long, bits binary, checkpoints array<long>, documents array<{id_type}>, sizes array<long>",
         )
     )
-    blocks.select(F.spark_partition_id().alias("shard"), "*").write.parquet(f"{path}/blocks")
+    blocks.select(F.spark_partition_id().alias("shard"), "*").write.option("compression", "uncompressed").parquet(f"{path}/blocks")
     spark.createDataFrame([(bytearray(lengths),)], "lengths binary").write.parquet(f"{path}/code")
 
 
@@ -154,29 +168,26 @@ def _decode_rows(lengths: bytes):
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.full(n, block["shard"].as_py(), dtype=np.int32)),
-                        pa.array(np.full(n, block["block"].as_py())),
                         block["documents"].values,
-                        pa.array(ends - sizes),
+                        pa.array(block["before"].as_py() + ends - sizes),
                         pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(raw)]).cast(pa.binary()),
                     ],
-                    names=["shard", "block", "id", "place", "ids"],
+                    names=["shard", "id", "place", "ids"],
                 )
 
     return rows
 
 
 def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
-    """Decode a token folder: the document's id, ``start`` (ids of all documents before it) and ``ids`` as written."""
+    """Decode a token folder: the document's id, ``start`` (ids of all documents before it) and ``ids``, 32-bit little-endian integers packed in bytes."""
     lengths = bytes(spark.read.parquet(f"{path}/code").first()["lengths"])
     blocks = spark.read.parquet(f"{path}/blocks")
-    in_order = Window.partitionBy("shard").orderBy("block")
-    sizes = blocks.select("shard", "block", "n_ids", F.sum("n_ids").over(in_order).alias("until"))
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n"))
-    shards = shards.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
-    places = sizes.join(shards, "shard").select("shard", "block", (F.col("before") + F.col("until") - F.col("n_ids")).alias("base"))
+    shards = shards.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("base"))
     id_type = blocks.schema["documents"].dataType.elementType.simpleString()
-    decoded = blocks.mapInArrow(_decode_rows(lengths), f"shard int, block long, id {id_type}, place long, ids binary")
-    return decoded.join(places, ["shard", "block"]).select(F.col("id").alias(id_col), (F.col("base") + F.col("place")).alias("start"), "ids")
+    decoded = blocks.mapInArrow(_decode_rows(lengths), f"shard int, id {id_type}, place long, ids binary")
+    # one row for each task that wrote the files, so it is small enough to send everywhere
+    return decoded.join(F.broadcast(shards), "shard").select(F.col("id").alias(id_col), (F.col("base") + F.col("place")).alias("start"), "ids")
 
 
 def tokenizer_definition(folder: str, name: str = "byte_bpe_50k.json") -> str:
@@ -195,6 +206,4 @@ def token_file_index(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each document's token ids lie in the corpus's token files, with their number and checksum."""
-    import os
-
     return token_file_index(spark.read.parquet(f"{source_dir}/documents.parquet"), os.environ["TOKENIZER_DIR"])
