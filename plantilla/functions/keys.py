@@ -30,5 +30,5 @@ def loose_key(c: str | Column) -> Column:
     Used only to *find* spelling variants of one key; other characters,
     inner spaces included, are kept, and non-ASCII letters keep their case.
     """
-    stripped = F.regexp_replace(_col(c), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    stripped = F.trim(_col(c), F.lit(" \t\r\n"))
     return F.translate(stripped, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

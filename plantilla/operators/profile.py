@@ -91,7 +91,7 @@ def approx_distinct_keys(sources: Mapping[str, DataFrame], key: str = "email", r
     """
     tagged = None
     for name, df in sources.items():
-        part = df.where(is_not_blank(key)).select(F.lit(name).alias("source"), F.col(key))
+        part = df.select(F.lit(name).alias("source"), F.when(is_not_blank(key), F.col(key)).alias(key))
         tagged = part if tagged is None else tagged.unionByName(part)
     return tagged.groupBy("source").agg(F.approx_count_distinct(key, rsd).cast("double").alias("distinct_emails"))
 

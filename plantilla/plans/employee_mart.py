@@ -17,9 +17,11 @@ the department so a large department is split over several writers.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantilla import catalog
@@ -186,8 +188,9 @@ def source_folder_config(
 ) -> MartConfig:
     """Job parameters for sources kept as Parquet tables in one folder.
 
-    The output folder is a stable place below the session's shared checkpoint
-    folder, one per published table, so re-runs replace it.
+    Every run has an output folder of its own below the session's shared
+    checkpoint folder. The table moves to it once it is complete, so a run that
+    stops part-way leaves the earlier table as it was.
     """
     from plantilla.sources.tables import table_path
     from plantilla.workspace import work_dir
@@ -196,7 +199,7 @@ def source_folder_config(
         employees=SourceSpec("parquet", table_path(source_dir, "empleados")),
         assignments=SourceSpec("parquet", table_path(source_dir, "proyectos_empleados")),
         reviews=SourceSpec("parquet", table_path(source_dir, "evaluaciones")),
-        output_path=work_dir(spark, "tables", table.replace(".", "/")),
+        output_path=work_dir(spark, "tables", table.replace(".", "/"), uuid.uuid4().hex[:12]),
         table=table,
         rules=rules,
     )
@@ -205,13 +208,23 @@ def source_folder_config(
 _SOURCE_PROPERTY = "plantilla.source"
 
 
+def source_state(spark: SparkSession, config: MartConfig) -> str:
+    """Names, sizes and times of the files behind a job's sources, as one short text."""
+    paths = [s.location for s in (config.employees, config.assignments, config.reviews)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    n, total = files.agg(F.count("*"), F.sum(state)).first()
+    return f"{n} files, {total}"
+
+
 def employee_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the employee job over a source folder; the published table by name."""
     cfg = source_folder_config(spark, source_dir)
+    state = source_state(spark, cfg)
     out = run_employee_mart(spark, cfg, replace_stale_table=True)
     spark.sql(
         f"ALTER TABLE {catalog.quote(cfg.table)} SET TBLPROPERTIES"
-        f" ({catalog.literal(_SOURCE_PROPERTY)}={catalog.literal(source_dir)})"
+        f" ({catalog.literal(_SOURCE_PROPERTY)}={catalog.literal(state)})"
     )
     return out
 
@@ -220,13 +233,13 @@ def published_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published employee table for these sources, running the job if needed.
 
     Reports read the published table by name; the job runs only when the
-    table is missing or was published from other sources.
+    table is missing or was published from other files, or from these files in
+    an earlier state.
     """
     cfg = source_folder_config(spark, source_dir)
-    location = catalog.table_location(spark, cfg.table)
-    if location is not None and catalog.same_location(location, cfg.output_path):
+    if catalog.table_location(spark, cfg.table) is not None:
         props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {catalog.quote(cfg.table)}").collect()}
-        if props.get(_SOURCE_PROPERTY) == source_dir:
+        if props.get(_SOURCE_PROPERTY) == source_state(spark, cfg):
             return spark.table(cfg.table)
     return employee_mart(spark, source_dir)
 
@@ -239,10 +252,16 @@ def employee_mart_without_rating(spark: SparkSession, source_dir: str) -> DataFr
     return run_employee_mart(spark, cfg, replace_stale_table=True)
 
 
+def _published_config(spark: SparkSession, source_dir: str) -> MartConfig:
+    """The job's parameters with the folder that the published table lies in now."""
+    cfg = source_folder_config(spark, source_dir)
+    return replace(cfg, output_path=catalog.table_location(spark, cfg.table))
+
+
 def publish_employee_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the job's output folder as a table twice over; the second is a no-op."""
     mart = published_mart(spark, source_dir)
-    cfg = source_folder_config(spark, source_dir)
+    cfg = _published_config(spark, source_dir)
     publish(spark, cfg.table, cfg.output_path)
     return mart
 
@@ -250,13 +269,13 @@ def publish_employee_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def scan_partitioned_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the job's output folder back with the declared schema."""
     published_mart(spark, source_dir)
-    return read_published(spark, source_folder_config(spark, source_dir).output_path)
+    return read_published(spark, _published_config(spark, source_dir).output_path)
 
 
 def create_external_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declare the published table (a no-op if it exists) and list its columns."""
     published_mart(spark, source_dir)
-    cfg = source_folder_config(spark, source_dir)
+    cfg = _published_config(spark, source_dir)
     catalog.create_external_table(spark, cfg.table, MART, cfg.output_path, [PARTITION_COLUMN], "parquet", TABLE_PROPERTIES)
     return catalog.table_columns(spark, cfg.table)
 
@@ -264,7 +283,7 @@ def create_external_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def recover_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sync the published table's partitions with storage and list them."""
     published_mart(spark, source_dir)
-    cfg = source_folder_config(spark, source_dir)
+    cfg = _published_config(spark, source_dir)
     catalog.sync_partitions(spark, cfg.table)
     return catalog.partition_values(spark, cfg.table, PARTITION_COLUMN)
 
@@ -272,7 +291,7 @@ def recover_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
 def infer_parquet_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the job's output folder with columns and partitions discovered."""
     published_mart(spark, source_dir)
-    cfg = source_folder_config(spark, source_dir)
+    cfg = _published_config(spark, source_dir)
     name = "empresa_db.empleados_final_descubierta"
     if spark.catalog.tableExists(name):
         spark.sql(f"DROP TABLE {catalog.quote(name)}")

@@ -140,7 +140,10 @@ def join_three_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     pairs = join_inner(spark, source_dir)
     rev = _rename_columns(_filter_blank_keys(reviews(spark, source_dir)), {"email": "email_mongo"})
     rev = rev.select("email_mongo", "_id", "rendimiento", "feedback_ultimo_mes", "fecha_ultima_evaluacion")
-    return _join_inner(pairs, rev, "email", "email_mongo").select(*pairs.columns, *rev.columns)
+    # Pairs lie by e-mail already, so a second join on it would leave all rows of a frequent key in one
+    # task. A key that is computed anew has both sides shuffled, and adaptive execution can split them.
+    keyed = pairs.withColumn("_key", F.concat("email", F.lit("")))
+    return _join_inner(keyed, rev, "_key", "email_mongo").select(*pairs.columns, *rev.columns)
 
 
 def project_qualified(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,12 +28,15 @@ def is_one_json_value(text: F.Column) -> F.Column:
     """True when the text is exactly one valid JSON value (never NULL).
 
     The parser stops after the first value and ignores what follows, so the
-    text is checked as the first element of ``[text,0]``: anything after the
-    value, or no value at all, breaks that two-element array.
+    text is checked as the only element of ``[text]`` and as the first one of
+    ``[text,0]``: anything after the value, or no value at all, changes the
+    number of elements of one of them.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
-    parsed = F.from_json(wrapped, T.ArrayType(T.StringType()), _STRICT)
-    return F.coalesce(F.size(parsed) == 2, F.lit(False))
+
+    def elements(end: str) -> F.Column:
+        return F.size(F.from_json(F.concat(F.lit("["), text, F.lit(end)), T.ArrayType(T.StringType()), _STRICT))
+
+    return F.coalesce((elements("]") == 1) & (elements(",0]") == 2), F.lit(False))
 
 
 def _parse(docs: DataFrame, text_col: str) -> DataFrame:

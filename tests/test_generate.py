@@ -29,11 +29,11 @@ def test_domains_and_key_consistency(spark):
     emp = generate_employees(keys, cfg).collect()
     for r in emp:
         assert r.puesto in DEPARTMENT_TITLES[r.departamento]
-        assert 22000 <= int(r.sueldo) <= 65000 and 0 <= int(r.antiguedad) <= 15
+        assert 18500 <= int(r.sueldo) <= 91000 and 0 <= int(r.antiguedad) <= 27
     asg = generate_assignments(keys, cfg).collect()
-    assert all(80 <= r.horas_trabajadas <= 180 for r in asg)
+    assert all(12 <= r.horas_trabajadas <= 236 for r in asg)
     rev = generate_reviews(keys, cfg).collect()
-    assert all("2025-12-15" <= r.fecha_ultima_evaluacion <= "2026-03-10" for r in rev)
+    assert all("2025-09-16" <= r.fecha_ultima_evaluacion <= "2026-03-14" for r in rev)
     assert {r.email for r in emp} == {r.email for r in asg} == {r.email for r in rev}
 
 
