@@ -3,7 +3,8 @@
 Unit vectors of a high cosine lie close together. Each of several tables rounds
 a few random projections of a vector down to a grid; close vectors share all
 cells of at least one table almost surely. Whatever shares a bucket is compared
-by its exact cosine.
+by its exact cosine. Of equal vectors only one takes part, with their number, so
+that a large group of copies costs no more than one vector.
 """
 
 from __future__ import annotations
@@ -52,8 +53,9 @@ def _hash_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     batch.column("node").filter(pa.array(lengths == size)),
                     pa.array([x.tobytes() for x in unit], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(unit) + 1) * TABLES, pa.int32()), pa.array(buckets.ravel())),
+                    batch.column("group").filter(pa.array(lengths == size)),
                 ],
-                names=["node", "unit", "buckets"],
+                names=["node", "unit", "buckets", "group"],
             )
 
 
@@ -66,6 +68,7 @@ def _link_rows(least_cosine: float):
             buckets = np.frombuffer(group.column("buckets").combine_chunks().flatten().to_numpy(), dtype=np.int64).reshape(len(node), TABLES)
             table = int(np.flatnonzero(buckets[0] == group.column("bucket")[0].as_py())[0])
             block = group.column("block").to_numpy()
+            copies = group.column("copies").to_numpy()
             across = group.column("low")[0].as_py() != group.column("high")[0].as_py()
             links = np.zeros(len(node), dtype=np.int64)
             root = node.copy()
@@ -86,7 +89,8 @@ def _link_rows(least_cosine: float):
             a, b = np.concatenate(pairs, axis=1)
             if not len(a):
                 continue
-            links += np.bincount(a, minlength=len(node)) + np.bincount(b, minlength=len(node))
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
             while True:
                 low = np.minimum(root[a], root[b])
                 if (root[a] == low).all() and (root[b] == low).all():
@@ -122,16 +126,21 @@ def link_similar_vectors(
     finite = F.forall("vector", lambda x: F.coalesce((F.abs(x) < float("inf")) & ~F.isnan(x), F.lit(False)))
     usable = finite & F.exists("vector", lambda x: x != 0) & F.col("label").isNotNull() & F.col("node").isNotNull()
     usable_vectors = found.where(usable).select("node", "vector", F.xxhash64("label").alias("group")).dropDuplicates(["node"])
-    hashed = saved(usable_vectors.mapInArrow(_hash_rows, "node long, unit binary, buckets array<long>"), "vector-buckets")
-    members = hashed.select("node", F.explode("buckets").alias("bucket"))
-    compared = together(comparisons(members).join(hashed, "node"))
+    hashed = usable_vectors.mapInArrow(_hash_rows, "node long, unit binary, buckets array<long>, group long")
+    value = F.md5(F.concat("unit", F.encode(F.col("group").cast("string"), "utf-8")))
+    hashed = saved(hashed.withColumn("value", value).drop("group"), "vector-buckets")
+    distinct = hashed.groupBy("value").agg(F.min("node").alias("node"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("unit", "buckets")))
+    distinct = saved(distinct, "distinct-vectors")
+    members = distinct.select("node", F.explode("buckets").alias("bucket"))
+    compared = together(comparisons(members).join(distinct.drop("value"), "node"))
     linked = saved(compared.mapInArrow(_link_rows(least_cosine), "node long, links long, root long"), "vector-links")
     counts = linked.groupBy("node").agg(F.sum("links").alias("n_links"))
     roots = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    classes = distinct.select("value", "node", "copies").join(counts, "node", "left").join(roots, "node", "left")
+    classes = classes.select("value", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("root"))
     return (
         found.select("node")
-        .join(counts, "node", "left")
-        .join(roots, "node", "left")
+        .join(hashed.select("node", "value").join(classes, "value"), "node", "left")
         .select(F.col("node").alias(id_col), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("root", "node").alias("component_id"))
     )
 

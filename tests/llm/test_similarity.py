@@ -46,6 +46,7 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     draw = np.random.default_rng(6)
     centres = draw.standard_normal((4, 16))
     vectors = [(centres[i % 4] + 0.05 * draw.standard_normal(16)).tolist() for i in range(120)]
+    vectors[40:70:3] = [vectors[4]] * 10  # copies, some of them under another label
     rows = [(i, v, i % 3 if i % 7 else None) for i, v in enumerate(vectors)]
     odd = [None, [], [0.0] * 16, [None, *vectors[0][1:]], [float("nan"), *vectors[0][1:]], [float("inf"), *vectors[0][1:]], vectors[0][:8]]
     rows += [(200 + i, v, 0) for i, v in enumerate(odd)]
