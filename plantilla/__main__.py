@@ -7,7 +7,16 @@
         --output hdfs:///analitica/empleados_final
 
 Each source is ``kind:location`` with kind one of parquet, table, jdbc,
-documents, csv or json.
+documents, csv or json. A document store takes its connection, database and
+collection as options of its connector, with nothing after ``documents:``:
+
+    --reviews documents: --documents-format mongodb --documents-option connection.uri=mongodb://db \\
+        --documents-option database=rrhh --documents-option collection=evaluaciones
+
+``--jdbc-option`` does the same for the database. It also splits a large table
+over tasks, by the arguments of ``read_jdbc``: ``partition_column``,
+``lower_bound``, ``upper_bound`` and ``num_partitions``. ``--column`` names a
+column that a source calls otherwise: ``--column antiguedad=antigüedad``.
 """
 
 from __future__ import annotations
@@ -20,16 +29,20 @@ from plantilla.plans.employee_mart import MartConfig, MartRules, run_employee_ma
 from plantilla.sources.tables import SourceSpec
 
 
+def _pairs(texts: list[str]) -> dict[str, str]:
+    return dict(text.split("=", 1) for text in texts)
+
+
 def _spec(text: str, args: argparse.Namespace) -> SourceSpec:
     kind, _, location = text.partition(":")
     options: dict = {}
     if kind == "jdbc":
-        options = {"url": args.jdbc_url}
+        options = {"url": args.jdbc_url, **_pairs(args.jdbc_option)}
         if args.jdbc_driver:
             options["driver"] = args.jdbc_driver
     elif kind == "documents":
-        options = {"format": args.documents_format}
-    return SourceSpec(kind, location, options)
+        options = {"format": args.documents_format, **_pairs(args.documents_option)}
+    return SourceSpec(kind, location, options, _pairs(args.column))
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -41,7 +54,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--table", default="empresa_db.empleados_final")
     p.add_argument("--jdbc-url")
     p.add_argument("--jdbc-driver")
+    p.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE")
     p.add_argument("--documents-format", default="json")
+    p.add_argument("--documents-option", action="append", default=[], metavar="NAME=VALUE")
+    p.add_argument("--column", action="append", default=[], metavar="NAME=SOURCE_NAME")
     p.add_argument("--drop-rating", action="store_true")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName("plantilla-employee-mart").getOrCreate()

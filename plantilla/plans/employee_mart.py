@@ -66,7 +66,11 @@ class MartRules:
 
 @dataclass(frozen=True)
 class MartConfig:
-    """Job parameters: where each source is, where output goes, and the rules."""
+    """Job parameters: where each source is, where output goes, and the rules.
+
+    Every run writes a new folder below ``output_path``, and the table moves to
+    it once it is complete. A run that stops part-way leaves the table as it was.
+    """
 
     employees: SourceSpec
     assignments: SourceSpec
@@ -172,10 +176,11 @@ def run_employee_mart(
     asg = conform(assignments, ASSIGNMENT, "assignments") if assignments is not None else asg
     rev = conform(reviews, REVIEW, "reviews") if reviews is not None else rev
     mart = build_mart(emp, asg, rev, config.rules)
-    write_partitioned_parquet(mart, config.output_path, [PARTITION_COLUMN])
-    return publish(
-        spark, config.table, config.output_path, config.rules.drop_rating, config.properties, replace_stale_table
-    )
+    path = f"{config.output_path.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    write_partitioned_parquet(mart, path, [PARTITION_COLUMN])
+    earlier = catalog.table_location(spark, config.table)
+    is_own = earlier is not None and catalog.same_location(earlier.rstrip("/").rpartition("/")[0], config.output_path)
+    return publish(spark, config.table, path, config.rules.drop_rating, config.properties, replace_stale_table or is_own)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
@@ -188,9 +193,7 @@ def source_folder_config(
 ) -> MartConfig:
     """Job parameters for sources kept as Parquet tables in one folder.
 
-    Every run has an output folder of its own below the session's shared
-    checkpoint folder. The table moves to it once it is complete, so a run that
-    stops part-way leaves the earlier table as it was.
+    Output goes below the session's shared checkpoint folder.
     """
     from plantilla.sources.tables import table_path
     from plantilla.workspace import work_dir
@@ -199,7 +202,7 @@ def source_folder_config(
         employees=SourceSpec("parquet", table_path(source_dir, "empleados")),
         assignments=SourceSpec("parquet", table_path(source_dir, "proyectos_empleados")),
         reviews=SourceSpec("parquet", table_path(source_dir, "evaluaciones")),
-        output_path=work_dir(spark, "tables", table.replace(".", "/"), uuid.uuid4().hex[:12]),
+        output_path=work_dir(spark, "tables", table.replace(".", "/")),
         table=table,
         rules=rules,
     )

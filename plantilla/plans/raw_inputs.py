@@ -27,8 +27,10 @@ def review_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Employee records parsed from the raw lines of the CSV files."""
-    return csv_lines.parse_employee_lines(employee_lines(spark, source_dir))
+    """Employee records parsed from the raw lines of the CSV files; malformed lines go to the quarantine."""
+    lines = employee_lines(spark, source_dir)
+    write_quarantine(work_dir(spark, "quarantine", "scan_csv"), lines=lines)
+    return csv_lines.parse_employee_lines(lines)
 
 
 def malformed_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,8 +39,10 @@ def malformed_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Review documents conformed to the five-column text schema."""
-    return documents.conform_documents(review_documents(spark, source_dir))
+    """Review documents conformed to the five-column text schema; invalid ones go to the quarantine."""
+    docs = review_documents(spark, source_dir)
+    write_quarantine(work_dir(spark, "quarantine", "conform_schema"), docs=docs)
+    return documents.conform_documents(docs)
 
 
 def malformed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,10 +50,12 @@ def malformed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return documents.malformed_documents(review_documents(spark, source_dir))
 
 
-def write_quarantine(lines: DataFrame, docs: DataFrame, folder: str) -> None:
+def write_quarantine(folder: str, lines: DataFrame | None = None, docs: DataFrame | None = None) -> None:
     """Keep malformed lines and documents, with their file and line or id."""
-    csv_lines.malformed_lines(lines).write.mode("overwrite").parquet(f"{folder}/lineas")
-    documents.malformed_documents(docs).write.mode("overwrite").parquet(f"{folder}/documentos")
+    if lines is not None:
+        csv_lines.malformed_lines(lines).write.mode("overwrite").parquet(f"{folder}/lineas")
+    if docs is not None:
+        documents.malformed_documents(docs).write.mode("overwrite").parquet(f"{folder}/documentos")
 
 
 def employee_mart_with_new_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,7 +65,7 @@ def employee_mart_with_new_files(spark: SparkSession, source_dir: str) -> DataFr
     cfg = job.source_folder_config(spark, source_dir, table=table)
     lines = employee_lines(spark, source_dir)
     docs = review_documents(spark, source_dir)
-    write_quarantine(lines, docs, work_dir(spark, "quarantine", table.replace(".", "/")))
+    write_quarantine(work_dir(spark, "quarantine", table.replace(".", "/")), lines, docs)
     base_emp, base_asg, base_rev = job.read_sources(spark, cfg)
     new_emp = csv_lines.parse_employee_lines(lines).select(*EMPLOYEE_COLUMNS)
     new_rev = documents.conform_documents(docs)

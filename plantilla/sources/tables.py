@@ -66,17 +66,29 @@ class SourceSpec:
     ``kind`` is one of ``parquet`` (a path), ``table`` (a catalog name),
     ``jdbc`` (``location`` is the table, ``options`` carry url and driver),
     ``documents`` (a document collection through any Spark data source;
-    ``options`` carry ``format`` and its options), ``csv`` or ``json`` (paths).
+    ``options`` carry ``format`` and its options; an empty location leaves the
+    place to them), ``csv`` or ``json`` (paths). ``columns`` gives the source's
+    own name of a column where it differs, as in ``{"antiguedad": "antigüedad"}``.
     """
 
     kind: str
     location: str
     options: dict = field(default_factory=dict)
+    columns: dict = field(default_factory=dict)
+
+
+def _require_values(df: DataFrame, source: str) -> None:
+    # Documents have no columns of their own: one that no document holds is missing.
+    missing = [c for c in df.columns if df.where(F.col(f"`{c}`").isNotNull()).isEmpty()]
+    if missing and not df.isEmpty():
+        raise ValueError(f"source {source!r} lacks required column(s): {', '.join(missing)}")
 
 
 def read_source(spark: SparkSession, spec: SourceSpec, schema: T.StructType, name: str) -> DataFrame:
     """Read one source and conform it to ``schema``, failing on missing columns."""
     opts = dict(spec.options)
+    own_name = {c: spec.columns.get(c, c) for c in schema.fieldNames()}
+    declared = T.StructType([T.StructField(own_name[f.name], f.dataType) for f in schema.fields])
     if spec.kind == "parquet":
         raw = spark.read.parquet(spec.location)
     elif spec.kind == "table":
@@ -87,19 +99,22 @@ def read_source(spark: SparkSession, spec: SourceSpec, schema: T.StructType, nam
         raw = read_jdbc(spark, opts.pop("url"), spec.location, **opts)
     elif spec.kind == "documents":
         fmt = opts.pop("format", "json")
-        raw = spark.read.format(fmt).options(**opts).schema(schema).load(spec.location)
-        if "_id" in schema.fieldNames():
+        raw = spark.read.format(fmt).options(**opts).schema(declared).load(spec.location or None)
+        _require_values(raw, name)
+        if "_id" in raw.columns:
             # Document ids exported as {"$oid": "..."} objects read as their hex text.
             raw = raw.withColumn("_id", F.coalesce(F.get_json_object("_id", "$['$oid']"), F.col("_id")))
     elif spec.kind == "csv":
         from plantilla.sources.files import CSV_READ_OPTIONS
 
-        raw = spark.read.options(**{**CSV_READ_OPTIONS, **opts}).schema(schema).csv(spec.location)
+        # The header names the columns, in any order; all are read as text.
+        raw = spark.read.options(**{**CSV_READ_OPTIONS, **opts}).csv(spec.location)
     elif spec.kind == "json":
-        raw = spark.read.options(**opts).schema(schema).json(spec.location)
+        raw = spark.read.options(**opts).schema(declared).json(spec.location)
+        _require_values(raw, name)
     else:
         raise ValueError(f"unknown source kind {spec.kind!r}")
-    return conform(raw, schema, name)
+    return conform(raw.withColumnsRenamed({theirs: c for c, theirs in own_name.items() if theirs != c}), schema, name)
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str, schema: T.StructType | None = None) -> DataFrame:

@@ -2,17 +2,15 @@
 
 Each micro-batch is collapsed to one candidate per non-blank e-mail (the
 greatest id, i.e. the latest loaded document) with a map-side-combined
-aggregation, so a hot key costs one row per task. The candidates are merged
-into a keyed Parquet table bucketed by a hash of the e-mail: only the buckets
-that received candidates are read, merged (greatest id wins) and rewritten,
-by dynamic partition overwrite. That overwrite writes new bucket files to a
-staging folder and swaps them in only when the job commits, so while the
-merge runs the old files it reads stay in place, and a lost executor
-recomputes from them.
-
-"Greatest id wins" is associative and commutative, so the table does not
-depend on batching or arrival order, and replaying a batch after a restart
-changes nothing.
+aggregation, so a hot key costs one row per task. The candidates go to a folder
+of the batch's own. Every few batches the table as it then stands is written
+to a new folder too, so that readers merge that one and the few batches since.
+
+A folder counts once Spark has marked its write as complete, and no batch
+touches another one's folder. A run that stops at any point therefore loses
+nothing: the batch is replayed into the same folder. "Greatest id wins" is
+associative and commutative, so the table does not depend on batching or
+arrival order.
 """
 
 from __future__ import annotations
@@ -20,29 +18,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from plantilla.functions import is_not_blank
 from plantilla.operators.clean import dedup_by_key
 from plantilla.schemas import REVIEW, REVIEW_COLUMNS
 
-BUCKET = "bucket"
-_STORED = T.StructType(REVIEW.fields + [T.StructField(BUCKET, T.IntegerType())])
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored in ``buckets`` hash partitions."""
+    """A table with one row per key, merged anew after every ``merge_every`` batches.
+
+    ``path`` and ``checkpoint`` belong together: batches are numbered by the checkpoint.
+    """
 
     path: str
     checkpoint: str
-    buckets: int = 1024
-
-
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    merge_every: int = 20
 
 
 def latest_per_key(reviews: DataFrame) -> DataFrame:
@@ -50,46 +42,36 @@ def latest_per_key(reviews: DataFrame) -> DataFrame:
     return dedup_by_key(reviews.where(is_not_blank("email")), "email", order="_id", latest=True)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    # A bucket-overwrite write leaves no _SUCCESS marker at the root, so the
-    # folder itself marks the table; a folder without data files reads empty.
-    return fs.exists(hpath)
+def _complete(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of the batches whose folder below ``folder`` is complete."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(int(f.getPath().getParent().getName()) for f in files or [])
 
 
-def merge_batch(batch: DataFrame, table: KeyedTable) -> None:
-    """Merge one batch of reviews into the keyed table."""
+def _merged(spark: SparkSession, table: KeyedTable, merges: list[int]) -> DataFrame:
+    """The latest of ``merges`` with all batches since."""
+    last = merges[-1:]
+    paths = [f"{table.path}/merged/{n}" for n in last]
+    paths += [f"{table.path}/batches/{n}" for n in _complete(spark, f"{table.path}/batches") if not last or n > last[0]]
+    if not paths:
+        return spark.createDataFrame([], REVIEW)
+    return latest_per_key(spark.read.schema(REVIEW).parquet(*paths))
+
+
+def merge_batch(batch: DataFrame, batch_id: int, table: KeyedTable) -> None:
+    """Merge one batch of reviews into the keyed table; a repeated batch changes nothing."""
     spark = batch.sparkSession
-    # The candidates feed both the bucket list and the merge; keep them once.
-    candidates = (
-        latest_per_key(batch.select(*REVIEW_COLUMNS)).withColumn(BUCKET, _bucket("email", table.buckets)).persist()
-    )
-    if _table_exists(spark, table.path):
-        # At most ``buckets`` rows, so broadcasting them is bounded.
-        touched = candidates.select(BUCKET).distinct()
-        stored = spark.read.schema(_STORED).parquet(table.path).join(F.broadcast(touched), BUCKET, "left_semi")
-        rows = stored.unionByName(candidates)
-    else:
-        rows = candidates
-    # The bucket is a function of the key, so partitioning by bucket already
-    # clusters each key: the merge and the bucket files need this one shuffle,
-    # and each task writes whole buckets.
-    merged = dedup_by_key(rows.repartition(BUCKET), [BUCKET, "email"], order="_id", latest=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table.path)
-    )
-    candidates.unpersist()
+    latest_per_key(batch.select(*REVIEW_COLUMNS)).write.mode("overwrite").parquet(f"{table.path}/batches/{batch_id}")
+    if (batch_id + 1) % table.merge_every == 0:
+        earlier = [n for n in _complete(spark, f"{table.path}/merged") if n < batch_id]
+        _merged(spark, table, earlier).write.mode("overwrite").parquet(f"{table.path}/merged/{batch_id}")
 
 
 def start_upsert(reviews: DataFrame, table: KeyedTable, available_now: bool = True) -> StreamingQuery:
     """Start merging a stream of review rows into the keyed table."""
     writer = (
-        reviews.writeStream.foreachBatch(lambda df, _batch_id: merge_batch(df, table))
+        reviews.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, table))
         .option("checkpointLocation", table.checkpoint)
         .outputMode("append")
     )
@@ -107,4 +89,4 @@ def read_reviews_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
 
 def read_keyed_table(spark: SparkSession, table: KeyedTable) -> DataFrame:
     """The current review per e-mail."""
-    return spark.read.schema(_STORED).parquet(table.path).select(*REVIEW_COLUMNS)
+    return _merged(spark, table, _complete(spark, f"{table.path}/merged")).select(*REVIEW_COLUMNS)

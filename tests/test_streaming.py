@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from plantilla.schemas import CSV_LINES, REVIEW
 from plantilla.sources.csv_lines import parse_employee_lines
 from plantilla.streaming import file_ingest, review_upsert
@@ -39,7 +42,7 @@ def test_ingest_resumes_without_loss_or_repeats(spark):
 
 def test_upsert_keeps_latest_regardless_of_order(spark):
     root = _tmp()
-    table = review_upsert.KeyedTable(f"{root}/t", f"{root}/chk", buckets=4)
+    table = review_upsert.KeyedTable(f"{root}/t", f"{root}/chk", merge_every=2)
     # Made-up reviews arriving out of load order, with blank and padded keys.
     batches = [
         [("0003", "a@x", "Alto", "f", "d"), ("0001", "b@x", "Bajo", "f", "d"), ("0009", " ", "x", "f", "d")],
@@ -81,3 +84,30 @@ def test_ingest_reads_csv_text_files(spark):
     assert got == want and len(got) == 3
     assert {r[0] for r in got} == set(files)
     assert [r.n_fields for r in spark.read.parquet(targets.quarantine).collect()] == [2]
+
+
+def test_upsert_survives_a_stop_between_write_and_merge(spark, monkeypatch):
+    root = _tmp()
+    table = review_upsert.KeyedTable(f"{root}/t", f"{root}/chk", merge_every=2)
+
+    def arrive(n: int, rows: list[tuple]) -> None:
+        # Made-up reviews.
+        spark.createDataFrame(rows, REVIEW).coalesce(1).write.parquet(f"{root}/landing/drop-{n}")
+
+    def run() -> None:
+        review_upsert.start_upsert(review_upsert.read_reviews_stream(spark, f"{root}/landing/drop-*"), table).awaitTermination()
+
+    def current() -> dict[str, str]:
+        return {r.email: r._id for r in review_upsert.read_keyed_table(spark, table).collect()}
+
+    arrive(0, [("0003", "a@x", "Alto", "f", "d"), ("0001", "b@x", "Bajo", "f", "d")])
+    run()
+    arrive(1, [("0004", "b@x", "Medio", "f", "d")])
+    with monkeypatch.context() as broken:
+        broken.setattr(review_upsert, "_merged", lambda *_: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert current() == {"a@x": "0003", "b@x": "0004"}
+    run()
+    assert current() == {"a@x": "0003", "b@x": "0004"}
+    assert os.path.exists(f"{root}/t/merged/1/_SUCCESS")
