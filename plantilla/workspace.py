@@ -3,8 +3,8 @@
 Jobs that need somewhere to write (published tables, staged loads, streaming
 checkpoints) use a folder below the session's checkpoint directory, which on a
 cluster is the shared, fault-tolerant folder named by ``spark.checkpoint.dir``.
-Only when the session names none (a local test session) is a fresh local
-folder created and installed as the checkpoint directory.
+Only a local session may name none: it gets a fresh local folder. On a cluster
+every executor would write to a disk of its own, so that is an error.
 """
 
 from __future__ import annotations
@@ -16,13 +16,15 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint directory, setting one only if unset."""
+    """Return the session's checkpoint directory; a local session without one gets a new folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="plantilla-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
