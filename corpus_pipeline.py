@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantilla.llm.decontamination import find_benchmark_passages
@@ -19,37 +19,57 @@ from plantilla.llm.saved import saved
 from plantilla.llm.token_files import token_file_index
 
 
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id, null included, is among the chosen ones."""
-    chosen = chosen.select(F.col("doc_id").alias("_chosen"))
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_chosen"]), "left_semi")
+def _row(docs: DataFrame) -> Column:
+    """What a decision is about: an id and its text, so that different texts with one id are judged apart."""
+    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text"))
+
+
+def _texts(docs: DataFrame, *more: str) -> DataFrame:
+    return docs.select(_row(docs).alias("row"), "text", *more)
+
+
+def _keep(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` that are among the chosen ones (``row``)."""
+    chosen = chosen.select(F.col("row").alias("_chosen_row"))
+    return docs.join(chosen, _row(docs) == chosen["_chosen_row"], how)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the quality classifier, fitted on all labels, calls good."""
-    statistics = saved(statistics_of(docs), "document-statistics")
-    model = fit_quality(statistics, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _keep(docs, score_quality(statistics, model).where(F.col("score") >= GOOD).withColumnRenamed("id", "doc_id"))
+    """Keep what the quality classifier, fitted on all labels, calls good. Null texts are judged as empty ones."""
+    statistics = saved(statistics_of(_texts(docs), "row"), "document-statistics")
+    model = fit_quality(statistics.withColumn("id", F.col("id.doc_id")), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _keep(docs, score_quality(statistics, model).where(F.col("score") >= GOOD).withColumnRenamed("id", "row"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates: the one with the least id."""
-    return _keep(docs, near_duplicate_classes(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))))
+    """Keep one document of each class of near duplicates: the one with the least id.
+
+    Of rows that repeat an id and its text, one stays. Texts without words are
+    duplicates of nothing else.
+    """
+    kept = _keep(docs, near_duplicate_classes(_texts(docs), id_col="row").where("row = class_id"))
+    repeated = saved(docs.groupBy(_row(docs).alias("row")).count().where("count > 1"), "repeated-rows")
+    return _keep(kept, repeated, "left_anti").unionByName(_keep(kept, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that repeat no passage of a benchmark item."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = find_benchmark_passages(_texts(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="row")
     return _keep(docs, found.where(F.size("spans") == 0))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep nine tenths of the tokens, nearer to the target weights; no document is repeated."""
-    return _keep(docs, mix_to_weights(docs, count_tokens(), share=0.9, weights=WEIGHTS, most_epochs=1).where("copies > 0"))
+    """Keep nine tenths of the tokens, nearer to the target weights; no document is repeated.
+
+    Rows without a source or a language form parts of their own. Rows that
+    repeat an id and its text stay or go together.
+    """
+    texts = _texts(docs, "source", "lang")
+    return _keep(docs, mix_to_weights(texts, count_tokens(), share=0.9, weights=WEIGHTS, most_epochs=1, id_col="row").where("copies > 0"))
 
 
 def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the documents' token ids to files and return each document's place in them."""
+    """Write the documents' token ids to files and return each document's place in them; null texts have the end id only."""
     return token_file_index(docs, os.environ["TOKENIZER_DIR"])
 
 

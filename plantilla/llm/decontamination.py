@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,43 +20,55 @@ from pyspark.sql import functions as F
 
 from plantilla.llm.fm_index import FMIndex
 from plantilla.llm.keys import KEY, keyed_texts
-from plantilla.llm.words import PUNCTUATION, pieces, split_words
+from plantilla.llm.saved import saved
+from plantilla.llm.words import PUNCTUATION, buffers, pieces, span_hashes, split_words
 
 #: A shard is indexed once it holds this many words that occur in phrases.
 SHARD_WORDS = 1 << 20
 
-#: Benchmark text that is searched for in one pass over the documents.
-BLOCK_BYTES = 32 << 20
+#: Benchmark text that is searched for in one pass over the documents. Its phrases take about ten times
+#: as much memory in every task.
+BLOCK_BYTES = 8 << 20
 
 _FOUND = "n_words long, spans array<struct<first:int,last:int>>, items array<string>"
 
 
 @dataclass
 class Phrases:
-    """The distinct windows of some benchmark items, as numbers of distinct words."""
+    """The distinct windows of some benchmark items, as numbers of distinct words.
+
+    ``owners`` holds, for the windows of each length, the items that contain
+    them as places in ``names``, and where the items of each window begin.
+    """
 
     vocabulary: np.ndarray
     by_length: dict[int, np.ndarray]
-    items: dict[int, list[np.ndarray]]
+    owners: dict[int, tuple[np.ndarray, np.ndarray]]
+    names: list[str]
 
     @classmethod
     def of(cls, ids: list[str | None], texts: list[str | None], window: int) -> Phrases:
-        column = pa.array(texts, pa.string())
-        data, bounds = next((p[2:] for p in pieces(column, 1 << 62)), (np.zeros(0, dtype=np.uint8), np.zeros(1, dtype=np.int64)))
+        data, bounds = buffers(pa.array(texts, pa.string()))
         words = split_words(data, bounds, PUNCTUATION, folded=True)
-        vocabulary, symbols = np.unique(words.hashes(), return_inverse=True)
-        found: dict[int, dict[bytes, set[str]]] = {}
-        for i, (start, end) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
-            length = min(window, end - start)
-            for at in range(start, end - length + 1) if length else ():
-                names = found.setdefault(int(length), {}).setdefault((symbols[at : at + length] + 1).astype(np.int64).tobytes(), set())
-                if ids[i] is not None:
-                    names.add(ids[i])
-        return cls(
-            vocabulary,
-            {n: np.frombuffer(b"".join(x), dtype=np.int64).reshape(-1, n) for n, x in found.items()},
-            {n: [np.array(sorted(names), dtype=object) for names in x.values()] for n, x in found.items()},
-        )
+        hashes, counts = words.hashes(), words.counts()
+        vocabulary, symbols = np.unique(hashes, return_inverse=True)
+        symbols = (symbols + 1).astype(np.int32)
+        names = sorted({x for x in ids if x is not None})
+        place = {name: i for i, name in enumerate(names)}
+        item_name = np.array([place.get(x, -1) for x in ids], dtype=np.int64)
+        found = cls(vocabulary, {}, {}, names)
+        lengths = np.minimum(counts, window)
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            items = np.flatnonzero(lengths == length)
+            n = counts[items] - length + 1
+            start = np.arange(n.sum()) + np.repeat(words.first[items] - (np.cumsum(n) - n), n)
+            _, one, which = np.unique(span_hashes(hashes, start, start + length), return_index=True, return_inverse=True)
+            found.by_length[length] = np.lib.stride_tricks.sliding_window_view(symbols, length)[start[one]]
+            name = np.repeat(item_name[items], n)
+            owned = np.unique((which * len(names) + name)[name >= 0])
+            owner = owned // max(len(names), 1)
+            found.owners[length] = np.searchsorted(owner, np.arange(len(one) + 1)), owned - owner * len(names)
+        return found
 
 
 class _Shard:
@@ -100,7 +114,8 @@ class _Shard:
             return
         first = np.append(np.concatenate(self.first), self.total)
         edges = np.zeros(self.total + 1, dtype=np.int64)
-        hits: list[tuple[np.ndarray, np.ndarray]] = []
+        n_names = max(len(self.phrases.names), 1)
+        hits = [np.zeros(0, dtype=np.int64)]
         if self.size:
             at = np.concatenate(self.words)
             index = FMIndex(np.concatenate(self.symbols), len(self.phrases.vocabulary))
@@ -113,8 +128,12 @@ class _Shard:
                 np.add.at(edges, start, 1)
                 np.add.at(edges, start + length, -1)
                 document = np.searchsorted(first, start, side="right") - 1
-                pairs = np.unique(np.stack([document, which]), axis=1)
-                hits += [(np.full(len(names), d), names) for d, w in pairs.T.tolist() if len(names := self.phrases.items[length][w])]
+                pairs = np.unique(document * len(phrases) + which)
+                document, which = pairs // len(phrases), pairs % len(phrases)
+                begin, names = self.phrases.owners[length]
+                count = begin[which + 1] - begin[which]
+                owner = np.arange(count.sum()) + np.repeat(begin[which] - (np.cumsum(count) - count), count)
+                hits.append(np.unique(np.repeat(document, count) * n_names + names[owner]))
         inside = np.cumsum(edges)[:-1] > 0
         starts, ends = inside.copy(), inside.copy()
         edge = first[1:-1]
@@ -127,14 +146,14 @@ class _Shard:
         spans = pa.StructArray.from_arrays(
             [pa.array((x - first[document]).astype(np.int32)) for x in (starts, ends)], names=["first", "last"]
         )
-        names: list[set[str]] = [set() for _ in range(len(first) - 1)]
-        for documents, found in hits:
-            names[documents[0]].update(found)
+        found = np.unique(np.concatenate(hits))
+        items = pa.array(self.phrases.names, pa.string()).take(pa.array(found % n_names))
+        begin = np.searchsorted(found // n_names, np.arange(len(first)))
         keys = pa.Table.from_batches(self.batches).combine_chunks()
         yield from (
             keys.append_column("n_words", pa.array(np.diff(first)))
             .append_column("spans", pa.ListArray.from_arrays(pa.array(np.searchsorted(document, np.arange(len(first))), pa.int32()), spans))
-            .append_column("items", pa.array([sorted(x) for x in names], pa.list_(pa.string())))
+            .append_column("items", pa.ListArray.from_arrays(pa.array(begin, pa.int32()), items))
             .to_batches(max_chunksize=10_000)
         )
         self.clear()
@@ -159,12 +178,12 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str, window: int) -> It
     ids, texts, size = [], [], 0
     items = benchmark.select(F.col(f"`{id_col}`").cast("string"), F.col(f"`{text_col}`")).where(F.col(f"`{text_col}`").isNotNull())
     for name, text in items.toLocalIterator():
+        if ids and size + len(text) > BLOCK_BYTES:
+            yield Phrases.of(ids, texts, window)
+            ids, texts, size = [], [], 0
         ids.append(name)
         texts.append(text)
         size += len(text)
-        if size >= BLOCK_BYTES:
-            yield Phrases.of(ids, texts, window)
-            ids, texts, size = [], [], 0
     yield Phrases.of(ids, texts, window)
 
 
@@ -182,7 +201,7 @@ def find_benchmark_passages(
     Words are runs of letters and digits (every non-ASCII character counts as a
     letter), with A-Z as a-z. An item of fewer words than a window is one
     shorter window; an item without words matches nothing. Returns one row for
-    each document: its id, ``n_words``, ``spans`` (merged runs of hit words,
+    each input row: the id, ``n_words``, ``spans`` (merged runs of hit words,
     counted from 0, both ends included) and ``items`` (ids of the items found,
     sorted as text). Null texts have no words; items without an id mark words
     but are not listed. A large benchmark is searched for in several passes,
@@ -190,15 +209,17 @@ def find_benchmark_passages(
     """
     texts = keyed_texts(docs, id_col, text_col)
     id_type = texts.schema["_id"].dataType.simpleString()
-    blocks = list(_blocks(benchmark, item_col, item_text_col, window))
-    if len(blocks) == 1:
-        found = texts.drop(*KEY).mapInArrow(_search_rows(blocks[0]), f"_id {id_type}, {_FOUND}")
+    blocks = _blocks(benchmark, item_col, item_text_col, window)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        found = texts.drop(*KEY).mapInArrow(_search_rows(first), f"_id {id_type}, {_FOUND}")
         return found.withColumnRenamed("_id", id_col)
     key_type = ", ".join(f"{k} {t}" for k, t in texts.dtypes[:2])
-    parts = [texts.mapInArrow(_search_rows(b), f"{key_type}, _id {id_type}, {_FOUND}") for b in blocks]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
+    # each pass is written before the next block is read, so that the driver holds a few blocks only
+    passes = [
+        saved(texts.mapInArrow(_search_rows(block), f"{key_type}, _id {id_type}, {_FOUND}"), "benchmark-passages") for block in chain([first, second], blocks)
+    ]
+    union = reduce(DataFrame.unionByName, passes)
     merged = F.aggregate(
         F.array_sort(F.flatten(F.collect_list("spans"))),
         F.expr("CAST(array() AS array<struct<first:int,last:int>>)"),
@@ -212,8 +233,14 @@ def find_benchmark_passages(
     )
     return (
         union.groupBy(*KEY, "_id")
-        .agg(F.max("n_words").alias("n_words"), merged.alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-        .drop(*KEY)
+        .agg(
+            F.max("n_words").alias("n_words"),
+            merged.alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+            (F.count("*") / len(passes)).cast("int").alias("_rows"),
+        )
+        .withColumn("_rows", F.explode(F.sequence(F.lit(1), "_rows")))
+        .drop(*KEY, "_rows")
         .withColumnRenamed("_id", id_col)
     )
 

@@ -99,12 +99,12 @@ def statistics_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def fit_quality(statistics: DataFrame, labels: DataFrame, most_rows: int = FIT_ROWS, id_col: str = "doc_id", label_col: str = "quality") -> Trees:
-    """Fit the trees on all labelled documents, or on about ``most_rows`` of them if there are more; rows without an id or a label are left out."""
+    """Fit the trees on all labelled documents, or on about ``most_rows`` of them if there are more; rows without an id or a label are left out. Without any, all documents score alike."""
     known = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label")).dropna()
     part = most_rows / max(known.count(), 1)
     known = known.where(F.shiftrightunsigned(F.xxhash64("id"), 11) / float(1 << 53) < part)
     rows = statistics.join(known, "id").select("statistics", "label").toPandas()
-    features = np.frombuffer(b"".join(map(bytes, rows["statistics"])), dtype=np.float32).reshape(len(rows), -1)
+    features = [np.frombuffer(bytes(x), dtype=np.float32) for x in rows["statistics"]]
     return fit_trees(features, rows["label"].to_numpy())
 
 
