@@ -1,10 +1,12 @@
 """Masked pseudo-likelihood of documents under a model trained on the corpus itself.
 
 A word's probability is that of its class, given the words on both sides, times
-its share of the class. The most frequent words are classes of their own; hashes
-deal the others out to the remaining classes. Word counts cover all documents,
-and every document trains the network: each task trains a copy on masked words
-of its own documents, and the copies are averaged.
+its share of the class. The number of classes grows with the vocabulary. The
+most frequent words are classes of their own; hashes deal the others out to the
+remaining classes. Every word keeps its own count: tasks hold those of frequent
+words, and the others are joined to the documents. Every document trains the
+network: each task trains a copy on masked words of its own documents, and the
+copies are averaged.
 """
 
 from __future__ import annotations
@@ -17,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantilla.llm.masked_network import CLASSES, Network, Trainer, neighbours
+from plantilla.llm.masked_network import Network, Trainer, neighbours
 from plantilla.llm.saved import saved
 from plantilla.llm.words import PUNCTUATION, mix, pieces, split_words
 
-#: Words with a class of their own, and the most words whose own counts are sent to all tasks.
-OWN_CLASS, KNOWN_WORDS = 128, 1 << 16
+#: Most words whose counts are sent to all tasks; a join finds the counts of the others.
+SENT_WORDS = 1 << 16
+
+#: Fewest groups of classes; there are as many classes in each.
+LEAST_GROUPS = 16
 
 #: One word in so many is masked in each training round.
 MASKED = 8
@@ -31,34 +36,48 @@ MASKED = 8
 RATES = (0.01, 0.003)
 
 _BATCH = 1024
+_POSITIVE = (1 << 63) - 1
+
+
+def _place(sorted_words: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``words`` are listed, and where those are."""
+    if not len(sorted_words):
+        return np.zeros(len(words), dtype=bool), np.zeros(0, dtype=np.int64)
+    place = np.minimum(np.searchsorted(sorted_words, words), len(sorted_words) - 1)
+    listed = sorted_words[place] == words
+    return listed, place[listed]
 
 
 @dataclass
-class Vocabulary:
-    """Classes and shares of words, by the 64-bit hash of a word."""
+class FrequentWords:
+    """What every task knows: frequent words by their 64-bit hash, with their counts, and the classes.
+
+    ``own_class`` is -1 for words that share a class.
+    """
 
-    own: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
     own_class: np.ndarray
-    known: np.ndarray
-    known_share: np.ndarray
-    rare_share: np.ndarray
     class_counts: np.ndarray
 
-    def classes(self, words: np.ndarray) -> np.ndarray:
-        found = (OWN_CLASS + words % np.uint64(CLASSES - OWN_CLASS)).astype(np.int64)
-        if len(self.own):
-            place = np.minimum(np.searchsorted(self.own, words), len(self.own) - 1)
-            is_own = self.own[place] == words
-            found[is_own] = self.own_class[place[is_own]]
-        return found
+    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The class and the count of each word; 0 for words that aren't frequent."""
+        shared = len(self.class_counts) // 2
+        classes = (shared + (words & np.uint64(_POSITIVE)) % np.uint64(len(self.class_counts) - shared)).astype(np.int64)
+        counts = np.zeros(len(words))
+        listed, place = _place(self.words, words)
+        counts[listed] = self.counts[place]
+        own = self.own_class[place]
+        classes[listed] = np.where(own >= 0, own, classes[listed])
+        return classes, counts
+
+
+@dataclass
+class Vocabulary:
+    """``counts`` has every word's hash and count."""
 
-    def log_shares(self, words: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Log of each word's share of its class; rare words of a class count as equally frequent."""
-        shares = self.rare_share[classes]
-        if len(self.known):
-            place = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
-            shares = np.where(self.known[place] == words, self.known_share[place], shares)
-        return np.log(shares)
+    counts: DataFrame
+    frequent: FrequentWords
 
 
 def _count_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,47 +104,44 @@ def _count_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_vocabulary(texts: DataFrame) -> Vocabulary:
     """Count the words of all texts."""
     counts = saved(texts.mapInArrow(_count_rows, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    # the most frequent words: those above a count that at most KNOWN_WORDS of them reach
+    # the most frequent words: those above a count that at most SENT_WORDS of them reach
     steps = counts.groupBy(F.floor(F.log2("n") * 16).alias("step")).count().orderBy(F.desc("step")).toPandas()
-    reached = steps["step"][steps["count"].cumsum() <= KNOWN_WORDS]
+    reached = steps["step"][steps["count"].cumsum() <= SENT_WORDS]
     least = int(reached.min()) if len(reached) else 1 << 16
     top = counts.where(F.floor(F.log2("n") * 16) >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    hashed = OWN_CLASS + F.expr(f"CAST(((word & {CLASSES - OWN_CLASS - 1})) AS int)")
-    totals = counts.groupBy(hashed.alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    groups = max(LEAST_GROUPS, int(np.ceil(float(steps["count"].sum()) ** 0.25)))
+    n_own = groups**2 // 2
+    hashed = F.lit(n_own) + F.col("word").bitwiseAND(F.lit(_POSITIVE)) % F.lit(groups**2 - n_own)
+    totals = counts.groupBy(hashed.alias("class")).agg(F.sum("n").alias("n")).toPandas()
     word, n = top["word"].to_numpy(dtype=np.int64).view(np.uint64), top["n"].to_numpy(dtype=np.float64)
-    own, own_counts = word[:OWN_CLASS], n[:OWN_CLASS]
-    class_counts, rare_counts, rare_words = np.zeros(CLASSES), np.zeros(CLASSES), np.zeros(CLASSES)
-    rare_counts[totals["class"]], rare_words[totals["class"]] = totals["n"], totals["words"]
-    home = (OWN_CLASS + word % np.uint64(CLASSES - OWN_CLASS)).astype(np.int64)
-    np.subtract.at(rare_counts, home[:OWN_CLASS], own_counts)
-    class_counts[:] = rare_counts
-    class_counts[: len(own)] = own_counts
-    np.subtract.at(rare_counts, home[OWN_CLASS:], n[OWN_CLASS:])
-    np.subtract.at(rare_words, home, 1)
-    share = n / np.maximum(class_counts[home], 1)
-    share[:OWN_CLASS] = 1.0
-    rare = np.maximum(rare_counts, 0.5) / np.maximum(rare_words, 1) / np.maximum(class_counts, 1)
-    by_word, by_own = np.argsort(word), np.argsort(own)
-    return Vocabulary(own[by_own], by_own, word[by_word], share[by_word], rare, class_counts)
+    class_counts = np.zeros(groups**2)
+    class_counts[totals["class"].to_numpy(dtype=np.int64)] = totals["n"]
+    home = FrequentWords(word[:0], n[:0], np.zeros(0, dtype=np.int64), class_counts).look_up(word[:n_own])[0]
+    np.subtract.at(class_counts, home, n[:n_own])
+    class_counts[: len(home)] = n[:n_own]
+    own_class = np.where(np.arange(len(word)) < n_own, np.arange(len(word)), -1)
+    order = np.argsort(word)
+    return Vocabulary(counts, FrequentWords(word[order], n[order], own_class[order], class_counts))
 
 
 def train_network(texts: DataFrame, vocabulary: Vocabulary) -> Network:
     """Train on words of every text, in as many rounds as there are ``RATES``."""
-    network = Network.new(vocabulary.class_counts)
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    network = Network.new(vocabulary.frequent.class_counts)
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary.frequent)
+    groups = network.groups
     for number, rate in enumerate(RATES):
         start = network.pack()
 
         def rows(batches: Iterable[pa.RecordBatch], start=start, rate=rate, number=number) -> Iterator[pa.RecordBatch]:
-            trainer, trained = Trainer(Network.unpack(start), rate), 0
+            trainer, trained = Trainer(Network.unpack(start, groups), rate), 0
             for batch in batches:
                 for _, _, data, bounds in pieces(batch.column("text")):
                     words = split_words(data, bounds, PUNCTUATION, folded=True)
-                    classes = shared.value.classes(words.hashes())
+                    classes = shared.value.look_up(words.hashes())[0]
                     draw = mix(np.arange(len(classes), dtype=np.uint64) + np.uint64(len(classes) * len(RATES) + number))
                     masked = np.flatnonzero(draw % np.uint64(MASKED) == 0)
                     masked = masked[np.argsort(draw[masked])]
-                    around = neighbours(classes, words.first, masked)
+                    around = neighbours(classes, words.first, masked, groups**2)
                     for at in range(0, len(masked), _BATCH):
                         trainer.step(around[at : at + _BATCH], classes[masked[at : at + _BATCH]])
                     trained += len(masked)
@@ -133,9 +149,9 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary) -> Network:
                 yield pa.RecordBatch.from_arrays([pa.array([trainer.network.pack()], pa.binary()), pa.array([float(trained)])], names=["network", "weight"])
 
         copies = saved(texts.mapInArrow(rows, "network binary, weight double"), "networks")
-        groups = max(1, int(copies.count() ** 0.5))
-        averaged = _average(copies.repartition(groups).mapInArrow(_average_rows, "network binary, weight double").collect())
-        network = Network.unpack(averaged[0]) if averaged[1] else network
+        parts = max(1, int(copies.count() ** 0.5))
+        averaged = _average(copies.repartition(parts).mapInArrow(_average_rows, "network binary, weight double").collect())
+        network = Network.unpack(averaged[0], groups) if averaged[1] else network
     return network
 
 
@@ -158,35 +174,54 @@ def _average_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def score_texts(docs: DataFrame, vocabulary: Vocabulary, network: Network, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Sum over all words of a text the log-probability of the word, given the others around it.
 
-    Returns one row for each input row: the id, ``n_words``, ``log_likelihood``
-    (0 without words) and ``perplexity`` (null without words).
+    A word that the vocabulary lacks counts as seen half a time. Returns one row
+    for each input row: the id, ``n_words``, ``log_likelihood`` (0 without
+    words) and ``perplexity`` (null without words).
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network.pack()))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.frequent, network.pack(), network.groups))
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, trained = shared.value[0], Network.unpack(shared.value[1])
+        known, trained = shared.value[0], Network.unpack(*shared.value[1:])
+        log_class_counts = np.log(np.maximum(known.class_counts, 1))
         for batch in batches:
             for row, end, data, bounds in pieces(batch.column("text")):
                 words = split_words(data, bounds, PUNCTUATION, folded=True)
-                hashes, n = words.hashes(), words.counts()
-                classes = known.classes(hashes)
-                chances = known.log_shares(hashes, classes)
-                chances += trained.log_chances(neighbours(classes, words.first, np.arange(len(classes))), classes)
+                hashes = words.hashes()
+                classes, counts = known.look_up(hashes)
+                chances = np.log(np.maximum(counts, 1)) - log_class_counts[classes]
+                chances += trained.log_chances(neighbours(classes, words.first, np.arange(len(classes)), len(known.class_counts)), classes)
                 sums = np.concatenate([[0.0], np.cumsum(chances)])
-                total = sums[words.first[1:]] - sums[words.first[:-1]]
+                # the other words of each text, each once with how often it occurs
+                other = np.flatnonzero(counts == 0)
+                text, word = words.document_of_word()[other], hashes[other]
+                order = np.lexsort((word, text))
+                text, word = text[order], word[order]
+                new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (word[1:] != word[:-1])])[: len(text)])
+                first = pa.array(np.searchsorted(text[new], np.arange(end - row + 1)), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id").slice(row, end - row),
-                        pa.array(n),
-                        pa.array(np.where(n > 0, total, 0.0)),
-                        pa.array(np.exp(-total / np.maximum(n, 1)), mask=n == 0),
+                        pa.array(words.counts()),
+                        pa.array(sums[words.first[1:]] - sums[words.first[:-1]]),
+                        pa.ListArray.from_arrays(first, pa.array(word[new].view(np.int64))),
+                        pa.ListArray.from_arrays(first, pa.array(np.diff(new, append=len(text)))),
                     ],
-                    names=["id", "n_words", "log_likelihood", "perplexity"],
+                    names=["id", "n_words", "known", "words", "times"],
                 )
 
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(rows, f"id {kind}, n_words long, log_likelihood double, perplexity double").withColumnRenamed("id", id_col)
+    found = texts.mapInArrow(rows, f"id {kind}, n_words long, known double, words array<long>, times array<long>")
+    found = saved(found.withColumn("row", F.monotonically_increasing_id()), "text-chances")
+    others = found.select("row", F.explode(F.arrays_zip("words", "times")).alias("x")).select("row", F.col("x.words").alias("word"), F.col("x.times").alias("times"))
+    others = others.join(vocabulary.counts, "word", "left").groupBy("row").agg(F.sum(F.col("times") * F.log(F.coalesce("n", F.lit(0.5)))).alias("others"))
+    total = F.col("known") + F.coalesce("others", F.lit(0.0))
+    return found.join(others, "row", "left").select(
+        F.col("id").alias(id_col),
+        "n_words",
+        F.when(F.col("n_words") > 0, total).otherwise(0.0).alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, F.exp(-total / F.col("n_words"))).alias("perplexity"),
+    )
 
 
 def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plantilla.llm.boosted_trees import fit_trees
 from plantilla.llm.huffman import Code, code_lengths
 from plantilla.llm.license_scan import scan_licenses
+from plantilla.llm.masked_network import Network
 from plantilla.llm.mixing import mix_to_weights
 from plantilla.llm.quality_model import quality_scores
 from plantilla.llm.text_likelihood import learn_vocabulary, score_texts, train_network
@@ -119,3 +120,18 @@ def test_model_prefers_text_in_order(spark):
     tests = spark.createDataFrame([(1, " ".join(own)), (2, " ".join(draw.sample(own, len(own)))), (3, None)], "doc_id long, text string")
     found = {r.doc_id: r for r in score_texts(tests, vocabulary, network).collect()}
     assert found[1].perplexity < 0.7 * found[2].perplexity and found[3].perplexity is None and found[3].log_likelihood == 0
+
+
+def test_every_word_keeps_its_own_count(spark):
+    def words(letter: str) -> F.Column:
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(99)), lambda i: F.concat(F.lit(letter), (F.col("id") * 100 + i).cast("string"))), " ")
+
+    # 66,000 words that occur 8 times, and as many that occur once
+    texts = spark.range(660).select(F.concat(F.repeat(F.concat(words("a"), F.lit(" ")), 8), words("b")).alias("text"))
+    vocabulary = learn_vocabulary(texts)
+    network = Network.new(getattr(vocabulary, "frequent", vocabulary).class_counts)
+    for layer in network.parameters[:3]:
+        layer[:] = 0  # blind to the words around
+    tests = spark.createDataFrame([(8, "a17"), (1, "b17"), (64, "a5 a65000")], "doc_id long, text string")
+    for row in score_texts(tests, vocabulary, network).collect():
+        assert abs(row.log_likelihood - np.log(row.doc_id) + row.n_words * np.log(594_000)) < 0.05, row
