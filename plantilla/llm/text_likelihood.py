@@ -4,8 +4,8 @@ A word's probability is that of its class, given the words on both sides, times
 its share of the class. The number of classes grows with the vocabulary. The
 most frequent words are classes of their own; hashes deal the others out to the
 remaining classes. Every word keeps its own count: tasks hold those of frequent
-words, and the others are joined to the documents. Every document trains the
-network: each task trains a copy on masked words of its own documents, and the
+words, and the others are joined to the documents. Every word of every document
+trains the network once: each task trains a copy on its own documents, and the
 copies are averaged.
 """
 
@@ -29,13 +29,10 @@ SENT_WORDS = 1 << 16
 #: Fewest groups of classes; there are as many classes in each.
 LEAST_GROUPS = 16
 
-#: One word in so many is masked in each training round.
-MASKED = 8
-
-#: Learning rates of the training rounds.
+#: Learning rates of the training rounds, which share out the words among them.
 RATES = (0.01, 0.003)
 
-_BATCH = 1024
+_BATCH = 4096
 _POSITIVE = (1 << 63) - 1
 
 
@@ -124,8 +121,20 @@ def learn_vocabulary(texts: DataFrame) -> Vocabulary:
     return Vocabulary(counts, FrequentWords(word[order], n[order], own_class[order], class_counts))
 
 
+def round_of_words(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The training round in which each word is predicted, and a random order of the words.
+
+    The round depends only on the place in the text and the text's length, so
+    that it is the same however the texts are dealt out to tasks.
+    """
+    counts = np.diff(first)
+    place = np.arange(first[-1]) - np.repeat(first[:-1], counts)
+    draw = mix(place.astype(np.uint64) + np.repeat(mix(counts.astype(np.uint64)), counts))
+    return (draw % np.uint64(len(RATES))).astype(np.int64), np.argsort(mix(np.arange(first[-1], dtype=np.uint64)))
+
+
 def train_network(texts: DataFrame, vocabulary: Vocabulary) -> Network:
-    """Train on words of every text, in as many rounds as there are ``RATES``."""
+    """Train on every word of every text once, in as many rounds as there are ``RATES``."""
     network = Network.new(vocabulary.frequent.class_counts)
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary.frequent)
     groups = network.groups
@@ -138,9 +147,8 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary) -> Network:
                 for _, _, data, bounds in pieces(batch.column("text")):
                     words = split_words(data, bounds, PUNCTUATION, folded=True)
                     classes = shared.value.look_up(words.hashes())[0]
-                    draw = mix(np.arange(len(classes), dtype=np.uint64) + np.uint64(len(classes) * len(RATES) + number))
-                    masked = np.flatnonzero(draw % np.uint64(MASKED) == 0)
-                    masked = masked[np.argsort(draw[masked])]
+                    turn, order = round_of_words(words.first)
+                    masked = order[turn[order] == number]
                     around = neighbours(classes, words.first, masked, groups**2)
                     for at in range(0, len(masked), _BATCH):
                         trainer.step(around[at : at + _BATCH], classes[masked[at : at + _BATCH]])

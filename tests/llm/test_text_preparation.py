@@ -9,6 +9,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from plantilla.llm import text_likelihood
 from plantilla.llm.boosted_trees import fit_trees
 from plantilla.llm.huffman import Code, code_lengths
 from plantilla.llm.license_scan import scan_licenses
@@ -135,3 +136,11 @@ def test_every_word_keeps_its_own_count(spark):
     tests = spark.createDataFrame([(8, "a17"), (1, "b17"), (64, "a5 a65000")], "doc_id long, text string")
     for row in score_texts(tests, vocabulary, network).collect():
         assert abs(row.log_likelihood - np.log(row.doc_id) + row.n_words * np.log(594_000)) < 0.05, row
+
+
+def test_every_word_trains_the_network(spark, monkeypatch):
+    trained, average = [], text_likelihood._average
+    monkeypatch.setattr(text_likelihood, "_average", lambda copies: trained.append(sum(x[1] for x in copies)) or average(copies))
+    texts = spark.createDataFrame([("one",), ("two words",), ("and now some more of them",), (None,)], "text string").repartition(2)
+    train_network(texts, learn_vocabulary(texts))
+    assert sum(trained) == 9
