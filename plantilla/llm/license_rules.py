@@ -105,7 +105,7 @@ bsd-3-clause | endorse | neither the name of .{1,120}? may be used to endorse or
 bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted | 0.95
 apache-2.0 | compliance | you may not use this file except in compliance with the license | 0.95
 gpl | redistribute | you can redistribute it and or modify it under the terms of the gnu general public license | 1.0
-gpl | copyleft | everyone is permitted to copy and distribute verbatim copies of this license document | 1.0
+gpl | verbatim | everyone is permitted to copy and distribute verbatim copies of this license document | 1.0
 lgpl | lesser | you can redistribute it and or modify it under the terms of the gnu lesser general public license | 1.0
 mpl-2.0 | mozilla | this source code form is subject to the terms of the mozilla public license | 1.0
 unlicense | unencumbered | this is free and unencumbered software released into the public domain | 1.0
@@ -121,10 +121,13 @@ proprietary | permission | (may|must) not be (copied|reproduced|redistributed)(
 creative-commons | creative | creative commons | 0.6
 """
 
+#: What stands between words: any run of ASCII characters but digits and letters, line ends too.
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 #: A document without any of these (in any case) matches no rule.
 EVIDENCE = (
-    "licen[cs]e|spdx|copyright|public.{1,3}domain|rights.{1,3}reserved|creative.{1,3}commons|hereby|redistribution|proprietary"
-    "|altered|advertising|endorse|cc0|(?<![a-z])cc[^a-z0-9]+by|without.{1,60}permission"
+    f"licen[cs]e|spdx|copyright|gpl|public{BETWEEN}domain|rights{BETWEEN}reserved|creative{BETWEEN}commons|hereby|redistribution|proprietary"
+    f"|altered|advertising|endorse|cc0|(?<![a-z])cc{BETWEEN}by|permission"
 )
 
 

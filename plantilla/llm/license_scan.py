@@ -7,13 +7,12 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantilla.llm.license_rules import EVIDENCE, license_rules
+from plantilla.llm.license_rules import BETWEEN, EVIDENCE, license_rules
 
 #: Phrases that are always reported: their label, and their words.
 BASE_PHRASES = {"gpl": "gnu general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
-_BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _RULE = "array<struct<priority:int,label:string,keyword:string,pattern:string,certainty:double>>"
 
 
@@ -24,7 +23,7 @@ def _count_words(text: Column) -> Column:
 def _phrase_places(text: Column, n_words: Column, label: str, phrase: str) -> Column:
     """How often a phrase stands in the text, and the word that its first and last place start at."""
     words = phrase.split()
-    parts = F.split(text, f"(?i)(?<!{_WORD}){_BETWEEN.join(words)}(?!{_WORD})", -1)
+    parts = F.split(text, f"(?i)(?<!{_WORD}){BETWEEN.join(words)}(?!{_WORD})", -1)
     n = F.size(parts) - 1
     return F.when(
         n > 0,
@@ -71,7 +70,7 @@ def scan_licenses(docs: DataFrame, rules: list[dict] | None = None, id_col: str
     read = docs.select(F.col(f"`{id_col}`").alias("_id"), text.alias("_text")).select(
         "_id", "_text", F.col("_text").rlike(f"(?i){EVIDENCE}").alias("_evidence"), _count_words(F.col("_text")).alias("n_words")
     )
-    plain = F.concat(F.lit(" "), F.regexp_replace(F.lower("_text"), _BETWEEN, " "), F.lit(" "))
+    plain = F.concat(F.lit(" "), F.regexp_replace(F.lower("_text"), BETWEEN, " "), F.lit(" "))
     phrases = [_phrase_places(F.col("_text"), F.col("n_words"), k, v) for k, v in BASE_PHRASES.items()]
     base_type = "array<struct<label:string,n:long,first:long,last:long>>"
     read = read.select(

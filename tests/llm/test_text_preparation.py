@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from plantilla.llm import text_likelihood
 from plantilla.llm.boosted_trees import fit_trees
 from plantilla.llm.huffman import Code, code_lengths
+from plantilla.llm.license_rules import license_rules
 from plantilla.llm.license_scan import scan_licenses
 from plantilla.llm.masked_network import Network
 from plantilla.llm.mixing import mix_to_weights
@@ -66,6 +68,23 @@ def test_licenses(spark):
     assert (last.n_words, last.base[0].n, last.base[0]["first"], last.base[0]["last"]) == (9, 2, 1, 4)
 
 
+def _example(pattern: str) -> str:
+    """A short text that a license signature matches: first alternatives, nothing optional."""
+    text = pattern.removeprefix("(?<= )").removesuffix("(?= )")
+    text = re.sub(r"\.\{[^}]*\}\??", "somebody", text)
+    while "(" in text:
+        text = re.sub(r"\(([^()|]*)[^()]*\)(\??)", lambda m: "" if m[2] else m[1], text)
+    return re.sub(r"\[(.)[^]]*\]", r"\1", re.sub(r".\?", "", text.split("|")[0]))
+
+
+def test_every_license_rule_is_tried_on_text_broken_over_comment_lines(spark):
+    rules = license_rules()
+    texts = [_example(rule["pattern"]).strip().replace(" ", "\n * ") for rule in rules]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    missed = [texts[r.doc_id] for r in scan_licenses(docs).collect() if not r.detections]
+    assert not missed
+
+
 def test_url_lists_hold_as_of_the_fetch(spark):
     day = dt.date
     captures = [
