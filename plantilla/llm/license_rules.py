@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-#: label | keyword that every match contains | how the license is called; the more specific ones come first.
+#: label | keyword that every match contains | how the license is called | full, if the name says enough
+#: without the word license next to it (most of these contain it); the more specific ones come first.
 NAMES = """
-agpl-3.0 | affero | (gnu )?affero general public license (version |v)?3( 0)?( or later| only)?
-agpl | affero | (gnu )?affero (general public license|gpl)
+agpl-3.0 | affero | (gnu )?affero general public license (version |v)?3( 0)?( or later| only)? | full
+agpl | affero | (gnu )?affero (general public license|gpl) | full
 agpl | agpl | agpl( v?[13]( 0)?)?( or later| only)?
-lgpl-3.0 | lesser | (gnu )?lesser general public license (version |v)?3( 0)?( or later| only)?
-lgpl-2.1 | lesser | (gnu )?lesser general public license (version |v)?2 1( or later| only)?
-lgpl | lesser | (gnu )?lesser (general public license|gpl)
-lgpl-2.0 | library | (gnu )?library general public license( (version |v)?2( 0)?)?
+lgpl-3.0 | lesser | (gnu )?lesser general public license (version |v)?3( 0)?( or later| only)? | full
+lgpl-2.1 | lesser | (gnu )?lesser general public license (version |v)?2 1( or later| only)? | full
+lgpl | lesser | (gnu )?lesser (general public license|gpl) | full
+lgpl-2.0 | library | (gnu )?library general public license( (version |v)?2( 0)?)? | full
 lgpl | lgpl | lgpl( v?[23]( [01])?)?( or later| only)?
-gpl-3.0 | general | (gnu )?general public license (version |v)?3( 0)?( or later| only)?
-gpl-2.0 | general | (gnu )?general public license (version |v)?2( 0)?( or later| only)?
-gpl-1.0 | general | (gnu )?general public license (version |v)?1( 0)?( or later| only)?
-gpl | general | (gnu )?general public license
+gpl-3.0 | general | (gnu )?general public license (version |v)?3( 0)?( or later| only)? | full
+gpl-2.0 | general | (gnu )?general public license (version |v)?2( 0)?( or later| only)? | full
+gpl-1.0 | general | (gnu )?general public license (version |v)?1( 0)?( or later| only)? | full
+gpl | general | (gnu )?general public license | full
 gpl-3.0 | gpl | (gnu )?gpl (version |v)?3( 0)?( or later| only)?
 gpl-2.0 | gpl | (gnu )?gpl (version |v)?2( 0)?( or later| only)?
 gpl-3.0 | gplv3 | gplv3
 gpl-2.0 | gplv2 | gplv2
 gpl | gpl | (gnu )?gpl
-gfdl | documentation | (gnu )?free documentation license( (version |v)?1 [123])?
+gfdl | documentation | (gnu )?free documentation license( (version |v)?1 [123])? | full
+apache-2.0 | apache | apache (software )?license (version |v)?2( 0)? | full
+apache-1.1 | apache | apache (software )?license (version |v)?1 1 | full
+apache-1.0 | apache | apache (software )?license (version |v)?1 0 | full
 apache-2.0 | apache | apache (software )?(license )?(version |v)?2( 0)?
 apache-1.1 | apache | apache (software )?(license )?(version |v)?1 1
 apache-1.0 | apache | apache (software )?(license )?(version |v)?1 0
@@ -39,28 +43,28 @@ bsd-2-clause | freebsd | freebsd
 bsd | bsd | bsd( style)?
 isc | isc | isc
 isc | internet | internet (systems|software) consortium
-mpl-2.0 | mozilla | mozilla public license (version |v)?2( 0)?
-mpl-1.1 | mozilla | mozilla public license (version |v)?1 1
-mpl | mozilla | mozilla public license
+mpl-2.0 | mozilla | mozilla public license (version |v)?2( 0)? | full
+mpl-1.1 | mozilla | mozilla public license (version |v)?1 1 | full
+mpl | mozilla | mozilla public license | full
 mpl | mpl | mpl( v?[12]( [01])?)?
-epl-2.0 | eclipse | eclipse public license (version |v)?2( 0)?
-epl-1.0 | eclipse | eclipse public license (version |v)?1( 0)?
-epl | eclipse | eclipse (public|distribution) license
+epl-2.0 | eclipse | eclipse public license (version |v)?2( 0)? | full
+epl-1.0 | eclipse | eclipse public license (version |v)?1( 0)? | full
+epl | eclipse | eclipse (public|distribution) license | full
 epl | epl | epl( v?[12]( 0)?)?
 cddl | cddl | cddl( 1 [01])?
-cddl | distribution | common development and distribution license
-cpl | common | common public license( 1 0)?
+cddl | distribution | common development and distribution license | full
+cpl | common | common public license( 1 0)? | full
 eupl | eupl | eupl( v?1 [12])?
-eupl | european | european union public licen[cs]e( v?1 [12])?
-osl | open | open software license( (version |v)?[123] [01])?
-afl | academic | academic free license( (version |v)?[123] [01])?
-artistic-2.0 | artistic | artistic license 2( 0)?
+eupl | european | european union public licen[cs]e( v?1 [12])? | full
+osl | open | open software license( (version |v)?[123] [01])? | full
+afl | academic | academic free license( (version |v)?[123] [01])? | full
+artistic-2.0 | artistic | artistic license 2( 0)? | full
 artistic | artistic | artistic
 bsl-1.0 | boost | boost( software)?( license)?( 1 0)?
-busl-1.1 | business | business source license( 1 1)?
-sspl-1.0 | server | server side public license( (version )?1)?
-elastic-2.0 | elastic | elastic license( 2( 0)?)?
-unlicense | unlicense | (the )?unlicense
+busl-1.1 | business | business source license( 1 1)? | full
+sspl-1.0 | server | server side public license( (version )?1)? | full
+elastic-2.0 | elastic | elastic license( 2( 0)?)? | full
+unlicense | unlicense | (the )?unlicense | full
 wtfpl | wtfpl | wtfpl
 zlib | zlib | zlib( libpng)?
 libpng | libpng | libpng( 2 0)?
@@ -68,32 +72,32 @@ python-2.0 | python | python software foundation|psf|python( 2 0)?
 php | php | php( 3 01?)?
 postgresql | postgresql | postgresql
 openssl | openssl | openssl
-ofl-1.1 | font | (sil )?open font license( 1 1)?
+ofl-1.1 | font | (sil )?open font license( 1 1)? | full
 odbl | odbl | odbl( 1 0)?
-odbl | database | open (data commons )?(open )?database license( 1 0)?
-pddl | dedication | (open data commons )?public domain dedication and license
-odc-by | attribution | open data commons attribution license
+odbl | database | open (data commons )?(open )?database license( 1 0)? | full
+pddl | dedication | (open data commons )?public domain dedication and license | full
+odc-by | attribution | open data commons attribution license | full
 cecill | cecill | cecill( [bc])?( [12]( [01])?)?
-ms-pl | microsoft | microsoft public license
-ms-rl | microsoft | microsoft reciprocal license
+ms-pl | microsoft | microsoft public license | full
+ms-rl | microsoft | microsoft reciprocal license | full
 ncsa | ncsa | (university of illinois )?ncsa( open source)?
-upl-1.0 | universal | universal permissive license( 1 0)?
+upl-1.0 | universal | universal permissive license( 1 0)? | full
 vim | vim | vim
 ruby | ruby | ruby
-qpl | public | q public license( 1 0)?
-cc0-1.0 | cc0 | cc0( 1 0)?( universal)?
-cc-by-nc-nd | noncommercial | creative commons attribution non ?commercial no ?deriv(ative)?s?( [1-4] [05])?( international| unported)?
-cc-by-nc-sa | noncommercial | creative commons attribution non ?commercial share ?alike( [1-4] [05])?( international| unported)?
-cc-by-nc | noncommercial | creative commons attribution non ?commercial( [1-4] [05])?( international| unported)?
-cc-by-nd | creative | creative commons attribution no ?deriv(ative)?s?( [1-4] [05])?( international| unported)?
-cc-by-sa | creative | creative commons attribution share ?alike( [1-4] [05])?( international| unported)?
-cc-by | creative | creative commons attribution( [1-4] [05])?( international| unported)?
-cc-by-nc-nd | cc | cc by nc nd( [1-4] [05])?
-cc-by-nc-sa | cc | cc by nc sa( [1-4] [05])?
-cc-by-nc | cc | cc by nc( [1-4] [05])?
-cc-by-nd | cc | cc by nd( [1-4] [05])?
-cc-by-sa | cc | cc by sa( [1-4] [05])?
-cc-by | cc | cc by( [1-4] [05])?
+qpl | public | q public license( 1 0)? | full
+cc0-1.0 | cc0 | cc0( 1 0)?( universal)? | full
+cc-by-nc-nd | noncommercial | creative commons attribution non ?commercial no ?deriv(ative)?s?( [1-4] [05])?( international| unported)? | full
+cc-by-nc-sa | noncommercial | creative commons attribution non ?commercial share ?alike( [1-4] [05])?( international| unported)? | full
+cc-by-nc | noncommercial | creative commons attribution non ?commercial( [1-4] [05])?( international| unported)? | full
+cc-by-nd | creative | creative commons attribution no ?deriv(ative)?s?( [1-4] [05])?( international| unported)? | full
+cc-by-sa | creative | creative commons attribution share ?alike( [1-4] [05])?( international| unported)? | full
+cc-by | creative | creative commons attribution( [1-4] [05])?( international| unported)? | full
+cc-by-nc-nd | cc | cc by nc nd( [1-4] [05])? | full
+cc-by-nc-sa | cc | cc by nc sa( [1-4] [05])? | full
+cc-by-nc | cc | cc by nc( [1-4] [05])? | full
+cc-by-nd | cc | cc by nd( [1-4] [05])? | full
+cc-by-sa | cc | cc by sa( [1-4] [05])? | full
+cc-by | cc | cc by( [1-4] [05])? | full
 """
 
 #: Sentences of license texts and notices: label | keyword | signature | certainty.
@@ -135,18 +139,19 @@ def license_rules() -> list[dict]:
     """All rules in order of priority: sentences of full texts, stated licenses, then mere names.
 
     Every name gives three rules: an identifier tag, a statement that something
-    is licensed under it, and the name next to the word license.
+    is licensed under it, and the name alone if it is full, or else next to the
+    word license.
     """
     def split(text: str) -> list[list[str]]:
         return [[x.strip() for x in line.split(" | ")] for line in text.strip().splitlines()]
 
     rules = [(label, word, text, float(sure)) for label, word, text, sure in split(SENTENCES) if float(sure) > 0.7]
-    names = split(NAMES)
+    listed = split(NAMES)
+    names = [x[:3] for x in listed]
     rules += [(label, word, f"spdx license identifier ({name})", 1.0) for label, word, name in names]
     rules += [(label, word, f"licen[cs]ed under (the )?(terms of )?(the )?({name})( licen[cs]e)?", 0.95) for label, word, name in names]
-    for label, word, name in names:
-        is_license = "license" in name.split("(")[-1] or "public license" in name or word in ("cc", "cc0", "creative", "noncommercial")
-        rules.append((label, word, name if is_license else f"(the )?({name}) licen[cs]e|licen[cs]e ({name})", 0.8))
+    for label, word, name, *full in listed:
+        rules.append((label, word, f"(the )?({name})" if full else f"(the )?({name}) licen[cs]e|licen[cs]e ({name})", 0.8))
     rules += [(label, word, text, float(sure)) for label, word, text, sure in split(SENTENCES) if float(sure) <= 0.7]
     return [
         {"priority": i, "label": label, "keyword": f" {word}", "pattern": f"(?<= )({text})(?= )", "certainty": sure}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plantilla.llm import text_likelihood
 from plantilla.llm.boosted_trees import fit_trees
 from plantilla.llm.huffman import Code, code_lengths
-from plantilla.llm.license_rules import license_rules
+from plantilla.llm.license_rules import NAMES, license_rules
 from plantilla.llm.license_scan import scan_licenses
 from plantilla.llm.masked_network import Network
 from plantilla.llm.mixing import mix_to_weights
@@ -85,6 +85,38 @@ def test_every_license_rule_is_tried_on_text_broken_over_comment_lines(spark):
     assert not missed
 
 
+PLAIN_NAMES = """
+agpl-3.0: GNU Affero General Public License v3.0; agpl: GNU Affero General Public License; agpl: AGPL license
+lgpl-3.0: GNU Lesser General Public License version 3; lgpl-2.1: GNU Lesser General Public License v2.1; lgpl: Lesser GPL
+lgpl-2.0: GNU Library General Public License; gpl-3.0: GNU General Public License, version 3; gpl-2.0: GPLv2 license
+gpl-1.0: GNU General Public License version 1; gpl: GNU General Public License; gfdl: GNU Free Documentation License
+apache-2.0: Apache License, Version 2.0; apache-1.1: Apache Software License 1.1; apache-1.0: Apache License 1.0; apache: Apache License
+mit-0: MIT No Attribution license; mit: MIT License; x11: X11 License; bsd-4-clause: original BSD license
+bsd-3-clause: BSD 3-Clause License; bsd-2-clause: Simplified BSD License; 0bsd: Zero-Clause BSD License; bsd: BSD license
+isc: ISC License; mpl-2.0: Mozilla Public License 2.0; mpl-1.1: Mozilla Public License 1.1; mpl: Mozilla Public License
+epl-2.0: Eclipse Public License 2.0; epl-1.0: Eclipse Public License v1.0; epl: Eclipse Public License
+cddl: Common Development and Distribution License; cpl: Common Public License 1.0; eupl: European Union Public Licence
+osl: Open Software License 3.0; afl: Academic Free License; artistic-2.0: Artistic License 2.0; artistic: Artistic License
+bsl-1.0: Boost Software License 1.0; busl-1.1: Business Source License 1.1; sspl-1.0: Server Side Public License
+elastic-2.0: Elastic License 2.0; unlicense: The Unlicense; wtfpl: WTFPL license; zlib: zlib License; libpng: libpng license
+python-2.0: Python Software Foundation License; php: PHP License; postgresql: PostgreSQL License; openssl: OpenSSL License
+ofl-1.1: SIL Open Font License; odbl: Open Database License; pddl: Public Domain Dedication and License
+odc-by: Open Data Commons Attribution License; cecill: CeCILL license; ms-pl: Microsoft Public License
+ms-rl: Microsoft Reciprocal License; ncsa: University of Illinois/NCSA Open Source License; upl-1.0: Universal Permissive License
+vim: Vim License; ruby: Ruby License; qpl: Q Public License; cc0-1.0: CC0 1.0 Universal
+cc-by-nc-nd: CC BY-NC-ND 4.0; cc-by-nc-sa: CC BY-NC-SA 4.0; cc-by-nc: CC BY-NC 4.0; cc-by-nd: CC BY-ND 4.0
+cc-by-sa: Creative Commons Attribution-ShareAlike 4.0; cc-by: Creative Commons Attribution 4.0 International
+"""
+
+
+def test_every_listed_license_is_found_by_its_plain_name(spark):
+    names = [x.strip().split(": ") for x in re.split("[;\n]", PLAIN_NAMES.strip())]
+    assert {label for label, _ in names} == {line.split(" | ")[0] for line in NAMES.strip().splitlines()}
+    docs = spark.createDataFrame([(name, f"See the {name} for details.") for _, name in names], "doc_id string, text string")
+    found = {r.doc_id: {x.label for x in r.detections} for r in scan_licenses(docs).collect()}
+    assert {name: found[name] for label, name in names if found[name] != {label}} == {}
+
+
 def test_url_lists_hold_as_of_the_fetch(spark):
     day = dt.date
     captures = [
