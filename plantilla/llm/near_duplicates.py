@@ -25,15 +25,16 @@ from plantilla.llm.prob_minhash import probability_jaccard, sketches, weighted_s
 from plantilla.llm.saved import saved
 from plantilla.llm.words import PUNCTUATION, mix, pieces, span_hashes, split_words
 
-#: Two documents of similarity 0.8 share one of these bands but for 5 in 100,000 cases.
+#: Two documents of similarity 0.8 share one of these bands but for 5 in 100,000 cases;
+#: with those that ``ALLOWANCE`` loses, 6 in 100,000 are missed.
 BANDS, ROWS = 25, 5
 
 #: Bands that are compared in the first round.
 FIRST_BANDS = 4
 
 #: Sketches that agree in a share of slots this far below the wanted similarity are not compared
-#: (three standard deviations at 0.8).
-ALLOWANCE = 0.11
+#: (at 0.8 this loses 1 in 100,000).
+ALLOWANCE = 0.16
 
 _PIECE = 4 << 20
 

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from plantilla.llm import links
-from plantilla.llm.near_duplicates import near_duplicate_classes
+from plantilla.llm.near_duplicates import BANDS, ROWS, _classes, near_duplicate_classes
 from plantilla.llm.prob_minhash import probability_jaccard, sketches
 from plantilla.llm.similar_vectors import link_similar_vectors
 
@@ -41,6 +41,13 @@ def test_sketches_estimate_probability_jaccard():
     assert abs((found[0] == found[1]).mean() - exact) < 0.04
 
 
+def test_alike_texts_are_compared_though_their_sketches_agree_less():
+    text = (np.arange(9, dtype=np.uint32), np.ones(9, dtype=np.uint32))
+    sketch = np.zeros((2, BANDS * ROWS), dtype=np.uint32)
+    sketch[1, 82:] = 1  # at similarity 0.8, 1 pair in 10,000 agrees in so few slots or fewer
+    assert _classes([text, text], sketch, np.arange(2), np.zeros(2), 0.8) == [(0, 1)]
+
+
 def test_vector_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(links, "BLOCK", 16)  # so that large buckets are cut
     draw = np.random.default_rng(6)
