@@ -121,8 +121,10 @@ def likeness_after_edit(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     pairs = _next_ids(texts.select("doc_id", F.length("text").cast("long").alias("n_chars")))
     pairs = pairs.withColumn("cut", F.floor(F.col("n_chars") / 2).cast("int"))
-    begins = texts.withColumnRenamed("doc_id", "next_id").join(pairs.select("doc_id", "next_id", "n_chars", "cut"), "next_id")
-    begins = begins.select("doc_id", "n_chars", "cut", F.substr("text", F.lit(1), F.col("cut")).alias("begin"))
+    # both joins take the texts by their ids, so that they are shuffled once
+    wanted = pairs.select(F.col("doc_id").alias("before"), "next_id", "n_chars", "cut")
+    begins = texts.join(wanted, F.col("doc_id") == F.col("next_id"))
+    begins = begins.select(F.col("before").alias("doc_id"), "n_chars", "cut", F.substr("text", F.lit(1), F.col("cut")).alias("begin"))
     edited = F.concat(F.substr("text", F.lit(1), (F.col("n_chars") - F.col("cut")).cast("int")), "begin")
     both = texts.join(begins, "doc_id").select("doc_id", "text", edited.alias("edited"))
     versions = F.array(F.struct(F.lit("").alias("edited_sha256"), F.col("text")), F.struct(F.sha2("edited", 256).alias("edited_sha256"), F.col("edited").alias("text")))
