@@ -22,7 +22,7 @@ from plantilla.llm.text_likelihood import learn_vocabulary, score_texts, train_n
 from plantilla.llm.token_files import read_token_files, tokenizer_definition, write_token_files
 from plantilla.llm.url_lists import apply_url_lists
 
-ODD = [None, "", "  x \n\n y  ", "<|endoftext|>", "日本 —  a", "it's 1,000", "word " * 3000]
+ODD = [None, "", "  x \n\n y  ", "<|endoftext|>", "a <|endoftext|> b<|endoftext|><|endoftext|> c", "a  <|endoftext|>\n", "日本 —  a", "it's 1,000", "word " * 3000]
 
 
 def test_token_files_round_trip(spark, tmp_path):
@@ -30,7 +30,6 @@ def test_token_files_round_trip(spark, tmp_path):
 
     definition = tokenizer_definition(os.environ["TOKENIZER_DIR"])
     plain = Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
     docs = spark.createDataFrame([(9 - i, t) for i, t in enumerate(ODD)], "doc_id long, text string")
     write_token_files(docs, str(tmp_path / "t"), definition)
     start = 0
