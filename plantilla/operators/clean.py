@@ -45,12 +45,6 @@ def dedup_by_key(
     )
 
 
-def dedup_any(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Keep any one row per key, Spark's cheapest form (survivor unspecified)."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return df.dropDuplicates(keys)
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Remove fully identical rows; NULL equals NULL."""
     return df.distinct()

@@ -22,10 +22,11 @@ from plantilla.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_CSV_HEADER
 
 # One field, preceded by its comma (a comma is prepended to the line): a
 # wholly quoted field (quotes doubled inside) that ends at a comma or the end
-# of the line, or else any run of non-comma characters.
-_FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# of the line, or else any run of non-comma characters. The runs between quotes
+# never give back what they took, so that fields of any length need no stack.
+_FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
 # A field that is wholly quoted, capturing what lies between the quotes.
-_QUOTED = r'^"((?:[^"]|"")*)"\z'
+_QUOTED = r'^"((?:[^"]|"")*+)"\z'
 
 _FIELDS = "__fields"
 _LINE = "__line"

@@ -77,11 +77,18 @@ class SourceSpec:
     columns: dict = field(default_factory=dict)
 
 
-def _require_values(df: DataFrame, source: str) -> None:
-    # Documents have no columns of their own: one that no document holds is missing.
-    missing = [c for c in df.columns if df.where(F.col(f"`{c}`").isNotNull()).isEmpty()]
-    if missing and not df.isEmpty():
-        raise ValueError(f"source {source!r} lacks required column(s): {', '.join(missing)}")
+def _read_documents(spark: SparkSession, fmt: str, options: dict, location: str, schema: T.StructType, source: str) -> DataFrame:
+    """Read documents with the declared columns, failing on any that no document names.
+
+    Documents have no columns of their own; their names come from one pass over
+    all of them. A field that is always null is named.
+    """
+    reader = spark.read.format(fmt).options(**options)
+    found = reader.load(location or None)
+    declared = spark.read.format(fmt).options(**options).schema(schema).load(location or None)
+    if found.columns or not declared.isEmpty():
+        require_columns(found, schema.fieldNames(), source)
+    return declared
 
 
 def read_source(spark: SparkSession, spec: SourceSpec, schema: T.StructType, name: str) -> DataFrame:
@@ -99,8 +106,7 @@ def read_source(spark: SparkSession, spec: SourceSpec, schema: T.StructType, nam
         raw = read_jdbc(spark, opts.pop("url"), spec.location, **opts)
     elif spec.kind == "documents":
         fmt = opts.pop("format", "json")
-        raw = spark.read.format(fmt).options(**opts).schema(declared).load(spec.location or None)
-        _require_values(raw, name)
+        raw = _read_documents(spark, fmt, opts, spec.location, declared, name)
         if "_id" in raw.columns:
             # Document ids exported as {"$oid": "..."} objects read as their hex text.
             raw = raw.withColumn("_id", F.coalesce(F.get_json_object("_id", "$['$oid']"), F.col("_id")))
@@ -110,8 +116,7 @@ def read_source(spark: SparkSession, spec: SourceSpec, schema: T.StructType, nam
         # The header names the columns, in any order; all are read as text.
         raw = spark.read.options(**{**CSV_READ_OPTIONS, **opts}).csv(spec.location)
     elif spec.kind == "json":
-        raw = spark.read.options(**opts).schema(declared).json(spec.location)
-        _require_values(raw, name)
+        raw = _read_documents(spark, "json", opts, spec.location, declared, name)
     else:
         raise ValueError(f"unknown source kind {spec.kind!r}")
     return conform(raw.withColumnsRenamed({theirs: c for c, theirs in own_name.items() if theirs != c}), schema, name)

@@ -116,12 +116,13 @@ def test_document_source_unwraps_object_ids(spark):
 
     path = os.path.join(_tmp(), "docs.json")
     with open(path, "w", encoding="utf-8") as f:
-        # Made-up review documents, one with an exported object id.
-        f.write('{"_id": {"$oid": "65e2145d000022000000005a"}, "email": "a@x", "rendimiento": 3}\n')
-        f.write('{"_id": "65e2145d000022000000005b", "email": "b@x", "rendimiento": "Alto"}\n')
+        # Made-up review documents, one with an exported object id. No feedback was given, and one date is missing.
+        f.write('{"_id": {"$oid": "65e2145d000022000000005a"}, "email": "a@x", "rendimiento": 3, "feedback_ultimo_mes": null}\n')
+        f.write('{"_id": "65e2145d000022000000005b", "email": "b@x", "rendimiento": "Alto", "fecha_ultima_evaluacion": "2025-01-31"}\n')
     df = read_source(spark, SourceSpec("documents", path, {"format": "json"}), REVIEW, "reviews")
     got = {r.email: (r._id, r.rendimiento) for r in df.collect()}
     assert got == {"a@x": ("65e2145d000022000000005a", "3"), "b@x": ("65e2145d000022000000005b", "Alto")}
+    assert {r.feedback_ultimo_mes for r in df.collect()} == {None}
 
 
 def test_csv_source_kind_reads_back_what_was_written(spark):

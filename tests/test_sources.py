@@ -80,3 +80,11 @@ def test_document_validity_is_strict(spark):
     good = {r._id: r.email for r in conform_documents(df).collect()}
     assert good == {"3": None, "4": None, "5": "c@x"}
     assert sorted(r._id for r in malformed_documents(df).collect()) == ["1", "2", "6", "7", "8"]
+
+
+def test_long_quoted_fields_parse(spark):
+    # Made-up records: a very long name, and one of doubled quotes only.
+    names = ["x, " * 100_000, '"' * 50_000]
+    lines = [("f.csv", i + 2, '"' + n.replace('"', '""') + '",a@x,IT,Dev,1,2') for i, n in enumerate(names)]
+    found = parse_employee_lines(spark.createDataFrame(lines, CSV_LINES)).collect()
+    assert [r.nombre for r in sorted(found, key=lambda r: r.linea)] == names
