@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantilla.operators import document_paths as paths
 from plantilla.operators import profile
+from plantilla.operators.near_keys import likely_matches
+from plantilla.plans.raw_inputs import review_documents
 from plantilla.plans.steps import assignments, employees, reviews
 
 
@@ -25,6 +28,11 @@ def unmatched_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def likely_key_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For keys that the job's inner joins drop, the addresses they were probably meant to be."""
+    return likely_matches(_sources(spark, source_dir))
+
+
 def key_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys that differ only by case or outer white space across rows."""
     return profile.key_variants(list(_sources(spark, source_dir).values()))
@@ -118,3 +126,8 @@ def review_coverage_by_department(spark: SparkSession, source_dir: str) -> DataF
 def rating_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rating texts with the canonical level they spell, and their counts."""
     return profile.rating_levels(reviews(spark, source_dir).select("rendimiento"), "rendimiento")
+
+
+def document_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every field path of the exported review documents, with its types and counts."""
+    return paths.document_paths(review_documents(spark, source_dir))
