@@ -6,7 +6,7 @@ partition folder only after its partitions are synced with storage.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,14 @@ def sync_partitions(spark: SparkSession, table: str) -> None:
     spark.sql(f"MSCK REPAIR TABLE {quote(table)} SYNC PARTITIONS")
 
 
+def clear_partitions(spark: SparkSession, table: str, column: str, values: Iterable[str | None]) -> None:
+    """Overwrite partitions of a single-column partitioned table with no rows, which also removes their folders."""
+    schema = T.StructType([f for f in spark.table(table).schema.fields if f.name != column])
+    for value in values:
+        stated = "NULL" if value is None else literal(value)
+        spark.sql(f"INSERT OVERWRITE TABLE {quote(table)} PARTITION ({quote(column)} = {stated}) SELECT * FROM {{nothing}}", nothing=spark.createDataFrame([], schema))
+
+
 # Partition paths escape characters that are special in paths as %XX; the
 # default partition holds NULL and empty values.
 _DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"

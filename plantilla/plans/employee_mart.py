@@ -17,7 +17,6 @@ the department so a large department is split over several writers.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +44,7 @@ from plantilla.schemas import (
     QUALIFIED_COLUMNS,
     REVIEW,
 )
-from plantilla.sinks.files import write_partitioned_parquet
+from plantilla.sinks.files import replace_partitions
 from plantilla.sources.tables import SourceSpec, conform, read_source
 
 TABLE_PROPERTIES = {"has_encrypted_data": "false"}
@@ -68,8 +67,9 @@ class MartRules:
 class MartConfig:
     """Job parameters: where each source is, where output goes, and the rules.
 
-    Every run writes a new folder below ``output_path``, and the table moves to
-    it once it is complete. A run that stops part-way leaves the table as it was.
+    ``output_path`` holds one folder for each department. A run replaces them once
+    all its rows are written, then empties those of departments that it lacks. A
+    run that stops while it writes leaves the table as it was.
     """
 
     employees: SourceSpec
@@ -176,11 +176,28 @@ def run_employee_mart(
     asg = conform(assignments, ASSIGNMENT, "assignments") if assignments is not None else asg
     rev = conform(reviews, REVIEW, "reviews") if reviews is not None else rev
     mart = build_mart(emp, asg, rev, config.rules)
-    path = f"{config.output_path.rstrip('/')}/{uuid.uuid4().hex[:12]}"
-    write_partitioned_parquet(mart, path, [PARTITION_COLUMN])
     earlier = catalog.table_location(spark, config.table)
-    is_own = earlier is not None and catalog.same_location(earlier.rstrip("/").rpartition("/")[0], config.output_path)
-    return publish(spark, config.table, path, config.rules.drop_rating, config.properties, replace_stale_table or is_own)
+    if earlier is not None and not catalog.same_location(earlier, config.output_path) and not replace_stale_table:
+        raise ValueError(f"table {config.table} already exists over {earlier}, not {config.output_path}")
+    written = replace_partitions(mart, config.output_path, PARTITION_COLUMN)
+    return publish_partitions(spark, config, written, replace_stale_table)
+
+
+def publish_partitions(
+    spark: SparkSession, config: MartConfig, written: set[str | None], replace_stale_table: bool = False, among: set[str | None] | None = None
+) -> DataFrame:
+    """Publish the job's output, without the departments that weren't ``written``, of all or of those ``among`` which they were looked for."""
+
+    def published() -> DataFrame:
+        return publish(spark, config.table, config.output_path, config.rules.drop_rating, config.properties, replace_stale_table)
+
+    published()
+    if among is None:
+        among = {r[0] for r in catalog.partition_values(spark, config.table, PARTITION_COLUMN).collect()}
+    if among - written:
+        catalog.clear_partitions(spark, config.table, PARTITION_COLUMN, among - written)
+        return published()
+    return spark.table(config.table)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from plantilla.sources.files import CSV_OPTIONS
 
@@ -30,6 +31,19 @@ def write_partitioned_parquet(
     writer.partitionBy(*cols).parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str) -> set[str | None]:
+    """Replace the folders of those values of ``column`` that ``df`` holds, and return the values.
+
+    Other values keep their files. Old files go only once all new ones are
+    complete, so ``df`` may read what it replaces, and a stopped write changes nothing.
+    """
+    written = Observation()
+    values = F.collect_set(F.struct(F.expr(f"nullif(`{column}`, '')").alias("value")))
+    out = df.observe(written, values.alias("values")).hint("rebalance", column)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    return {x["value"] for x in written.get.get("values") or []}
+
+
 def _csv_writer(df: DataFrame, mode: str):
     opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "enforceSchema", "mode")}
     return df.write.mode(mode).options(**opts)

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantilla import catalog
 from plantilla.plans import employee_mart as job
-from plantilla.schemas import ASSIGNMENT, REVIEW
+from plantilla.plans.mart_refresh import refresh_employee_mart
+from plantilla.schemas import ASSIGNMENT, EMPLOYEE_TEXT, REVIEW
 from plantilla.sources.tables import SourceSpec
 
 CSV = "nombre,email,departamento,puesto,sueldo,antigüedad\nAna,a@x,IT,Dev,30000,2\nLuis,l@x,Ventas,Jefe,50000,3\n"
@@ -34,20 +38,20 @@ def _published(spark, config) -> list[tuple]:
     return sorted(tuple(r) for r in spark.table(config.table).select("email", "antiguedad", "departamento").collect())
 
 
-def test_a_run_that_stops_before_publishing_leaves_the_table(spark, config, monkeypatch):
+def test_a_run_that_stops_leaves_the_table(spark, config):
     job.run_employee_mart(spark, config)
     before = _published(spark, config)
     assert before == [("a@x", 2, "IT"), ("l@x", 3, "Ventas")]
     only_one = spark.read.option("header", True).csv(config.employees.location).where("email = 'a@x'")
     only_one = only_one.withColumnRenamed("antigüedad", "antiguedad")
-    with monkeypatch.context() as stopped:
-        stopped.setattr(job, "publish", lambda *_: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            job.run_employee_mart(spark, config, employees=only_one)
+    stops = only_one.withColumn("nombre", F.raise_error(F.lit("stopped while writing")))
+    with pytest.raises(Exception, match="stopped while writing"):
+        job.run_employee_mart(spark, config, employees=stops)
     assert _published(spark, config) == before
     job.run_employee_mart(spark, config, employees=only_one)
     assert _published(spark, config) == [("a@x", 2, "IT")]
     assert [r[0] for r in catalog.partition_values(spark, config.table, "departamento").collect()] == ["IT"]
+    assert [x for x in os.listdir(config.output_path) if x[0] not in "._"] == ["departamento=IT"]
 
 
 def test_a_table_may_name_its_columns_otherwise(spark, config):
@@ -66,3 +70,41 @@ def test_documents_without_a_required_field_are_refused(spark, config, tmp_path)
     for kind in ("documents", "json"):
         with pytest.raises(ValueError, match="email"):
             job.run_employee_mart(spark, job.replace(config, reviews=SourceSpec(kind, str(tmp_path / "bad.json"))))
+
+
+def _files(path: str) -> dict[str, set[str]]:
+    return {d: set(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("departamento=")}
+
+
+def test_refreshes_equal_full_runs_and_touch_only_changed_departments(spark, config, tmp_path):
+    # Made-up staff of five departments, one without a name and one with an odd one; every round brings some rows.
+    draw = random.Random(12)
+    departments = ["IT", "A/b='c'", None, "", "Ventas", "RRHH"]
+    keys = [f"k{i}@x" for i in range(12)] + [" ", None]
+
+    def employees(n: int) -> list[tuple]:
+        return [(draw.choice("abc"), draw.choice(keys), draw.choice(departments), "p", draw.choice(["20000", "50000", "1"]), "3") for _ in range(n)]
+
+    sources = [employees(14), [(k, "P", 10, "R") for k in keys], [(f"{i:03}", k, "Alto", "f", "d") for i, k in enumerate(keys)]]
+    schemas = EMPLOYEE_TEXT, ASSIGNMENT, REVIEW
+
+    def frames(rows: list) -> list:
+        return [spark.createDataFrame(r, s) for r, s in zip(rows, schemas, strict=True)]
+
+    job.run_employee_mart(spark, config, *frames(sources))
+    rounds = [[employees(2), [], []], [[], [], []], [[], [], [("900", "k3@x", "Bajo", "f", "d"), ("000", "k4@x", "Bajo", "f", "d")]]]
+    # all of a department's people move: they sort before their earlier rows
+    rounds += [[[("A", k, "Nueva", "p", "30000", "1") for k in keys[:9]], [], []], [employees(3), [("k5@x", "A", 900, "R")], []]]
+    for arrived in rounds:
+        before = _files(config.output_path), {tuple(r) for r in spark.table(config.table).collect()}
+        sources = [old + new for old, new in zip(sources, arrived, strict=True)]
+        new_keys = spark.createDataFrame([(r[0 if s is ASSIGNMENT else 1],) for rows, s in zip(arrived, schemas, strict=True) for r in rows], "email string")
+        refresh_employee_mart(spark, config, tuple(frames(sources)), new_keys)
+        want = {tuple(r) for r in job.build_mart(*frames(sources)).withColumn("departamento", F.expr("nullif(departamento, '')")).collect()}
+        found = [tuple(r) for r in spark.table(config.table).collect()]
+        assert len(found) == len(want) and set(found) == want
+        files = _files(config.output_path)
+        assert len(files) == len({r[-1] for r in want}) == catalog.partition_values(spark, config.table, "departamento").count()
+        changed = {r[-1] for r in want ^ before[1]}
+        names = {d: None if "HIVE_DEFAULT" in d else "A/b='c'" if "%2F" in d else d.split("=")[1] for d in {*files, *before[0]}}
+        assert {names[d] for d in names if files.get(d) != before[0].get(d)} == changed
