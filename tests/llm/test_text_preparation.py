@@ -18,7 +18,7 @@ from plantilla.llm.license_scan import scan_licenses
 from plantilla.llm.masked_network import Network
 from plantilla.llm.mixing import mix_to_weights
 from plantilla.llm.quality_model import quality_scores
-from plantilla.llm.text_likelihood import learn_vocabulary, score_texts, train_network
+from plantilla.llm.text_likelihood import learn_vocabulary, look_up_words, score_texts, train_network
 from plantilla.llm.token_files import read_token_files, tokenizer_definition, write_token_files
 from plantilla.llm.url_lists import apply_url_lists
 
@@ -166,10 +166,10 @@ def test_model_prefers_text_in_order(spark):
 
     docs = spark.createDataFrame([(i, " ".join(text())) for i in range(400)], "doc_id long, text string").repartition(2)
     vocabulary = learn_vocabulary(docs.select("text"))
-    network = train_network(docs.select("text"), vocabulary)
+    network = train_network(look_up_words(docs, vocabulary), vocabulary)
     own = text()
     tests = spark.createDataFrame([(1, " ".join(own)), (2, " ".join(draw.sample(own, len(own)))), (3, None)], "doc_id long, text string")
-    found = {r.doc_id: r for r in score_texts(tests, vocabulary, network).collect()}
+    found = {r.doc_id: r for r in score_texts(look_up_words(tests, vocabulary), vocabulary, network).collect()}
     assert found[1].perplexity < 0.7 * found[2].perplexity and found[3].perplexity is None and found[3].log_likelihood == 0
 
 
@@ -184,13 +184,15 @@ def test_every_word_keeps_its_own_count(spark):
     for layer in network.parameters[:3]:
         layer[:] = 0  # blind to the words around
     tests = spark.createDataFrame([(8, "a17"), (1, "b17"), (64, "a5 a65000")], "doc_id long, text string")
-    for row in score_texts(tests, vocabulary, network).collect():
+    for row in score_texts(look_up_words(tests, vocabulary), vocabulary, network).collect():
         assert abs(row.log_likelihood - np.log(row.doc_id) + row.n_words * np.log(594_000)) < 0.05, row
 
 
 def test_every_word_trains_the_network(spark, monkeypatch):
     trained, average = [], text_likelihood._average
     monkeypatch.setattr(text_likelihood, "_average", lambda copies: trained.append(sum(x[1] for x in copies)) or average(copies))
-    texts = spark.createDataFrame([("one",), ("two words",), ("and now some more of them",), (None,)], "text string").repartition(2)
-    train_network(texts, learn_vocabulary(texts))
+    monkeypatch.setattr(text_likelihood, "AVERAGED", 2)
+    texts = spark.createDataFrame([(1, "one"), (1, "two words"), (None, "and now some more of them"), (4, None)], "doc_id int, text string").repartition(4)
+    vocabulary = learn_vocabulary(texts)
+    train_network(look_up_words(texts, vocabulary), vocabulary)
     assert sum(trained) == 9
