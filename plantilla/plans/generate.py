@@ -166,14 +166,20 @@ def generate_dataset(spark: SparkSession, cfg: GeneratorConfig, out: GeneratedPa
     write_json(generate_reviews(keys, cfg), out.reviews_json)
 
 
-def existing_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The distinct non-blank keys of the given employee file, each also the id that its values are drawn by."""
-    keys = read_table(spark, source_dir, "empleados", EMPLOYEE_TEXT).where(is_not_blank("email")).select("email").distinct()
-    return keys.select(F.col("email").alias("id"), "email")
+def keys_for_staff(spark: SparkSession, source_dir: str, cfg: GeneratorConfig) -> DataFrame:
+    """A new key for each person in the given employee file, the same in every run.
+
+    ``id`` is the person's own key, which the generated values are drawn by. Nothing
+    of it can be read from the new one: that has 80 bits of its MD5 hash, so that
+    no two are equal among billions.
+    """
+    people = read_table(spark, source_dir, "empleados", EMPLOYEE_TEXT).where(is_not_blank("email")).select(F.col("email").alias("id")).distinct()
+    number = F.substring(F.md5(F.concat_ws(":", F.lit(str(cfg.seed)), "id")), 1, 20)
+    return people.select("id", F.concat(F.lit("p"), number, F.lit(f".muestra@{cfg.domain}")).alias("email"))
 
 
 def gen_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Generate all three sources for the keys of the given employee file.
+    """Generate all three sources for as many people as the given employee file has.
 
     Returns the generated employee CSV dataset read back.
     """
@@ -181,30 +187,31 @@ def gen_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
 
     root = run_dir(spark, "generated")
     paths = GeneratedPaths(f"{root}/empleados", f"{root}/proyectos_empleados", f"{root}/evaluaciones")
-    generate_dataset(spark, GeneratorConfig(), paths, existing_keys(spark, source_dir))
+    cfg = GeneratorConfig()
+    generate_dataset(spark, cfg, paths, keys_for_staff(spark, source_dir, cfg))
     return read_csv(spark, paths.employees_csv, EMPLOYEE_TEXT)
 
 
 def gen_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The keys that sample data is generated for."""
-    return existing_keys(spark, source_dir).select("email")
+    """The generated key of every person in the employee file, beside the person's own."""
+    return keys_for_staff(spark, source_dir, GeneratorConfig()).select("email", F.col("id").alias("email_original"))
 
 
 def gen_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Generated person names, one for each key."""
-    return generate_employees(existing_keys(spark, source_dir), GeneratorConfig()).select("email", "nombre")
+    return generate_employees(keys_for_staff(spark, source_dir, GeneratorConfig()), GeneratorConfig()).select("email", "nombre")
 
 
 def gen_employees(spark: SparkSession, source_dir: str) -> DataFrame:
-    return generate_employees(existing_keys(spark, source_dir), GeneratorConfig()).select(*EMPLOYEE_COLUMNS)
+    return generate_employees(keys_for_staff(spark, source_dir, GeneratorConfig()), GeneratorConfig()).select(*EMPLOYEE_COLUMNS)
 
 
 def gen_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return generate_assignments(existing_keys(spark, source_dir), GeneratorConfig())
+    return generate_assignments(keys_for_staff(spark, source_dir, GeneratorConfig()), GeneratorConfig())
 
 
 def gen_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return generate_reviews(existing_keys(spark, source_dir), GeneratorConfig())
+    return generate_reviews(keys_for_staff(spark, source_dir, GeneratorConfig()), GeneratorConfig())
 
 
 def inject_dirty_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,10 @@ import datetime as dt
 from plantilla.plans.generate import (
     DEPARTMENT_TITLES,
     GeneratorConfig,
+    gen_assignments,
+    gen_employees,
+    gen_keys,
+    gen_reviews,
     generate_assignments,
     generate_employees,
     generate_keys,
@@ -47,3 +51,11 @@ def test_review_ids_carry_load_time(spark):
     delay = F.datediff(load_day("_id"), F.to_date("fecha_ultima_evaluacion"))
     assert rev.select(F.min(delay), F.max(delay)).first() == (0, 2)
     assert rev.select("_id").distinct().count() == 300 and late_loads(rev).count() == 0
+
+
+def test_every_person_gets_a_new_key_in_all_sources(spark, sf_small):
+    people = {r.email for r in spark.read.parquet(f"{sf_small}/empleados.parquet").select("email").collect() if r.email and r.email.strip(" ")}
+    keys = {r.email_original: r.email for r in gen_keys(spark, sf_small).collect()}
+    assert set(keys) == people and len(set(keys.values())) == len(people) and not people & set(keys.values())
+    for source in (gen_employees, gen_assignments, gen_reviews):
+        assert {r.email for r in source(spark, sf_small).select("email").collect()} == set(keys.values())
