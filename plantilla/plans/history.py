@@ -101,7 +101,8 @@ def department_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews per rating level, by month and the department the employee was in at the time.
 
     Each review takes the department of the latest publication on or before its
-    date. Publications become periods first, so the join needs no ranking of reviews.
+    date. Publications become periods first, so the join needs no ranking of reviews,
+    and an address with very many reviews brings one row for each day and rating.
     """
     rows = publications(spark, source_dir).groupBy("email", DATE).agg(F.first("departamento").alias("departamento"))
     until = F.lead(DATE).over(Window.partitionBy("email").orderBy(DATE))
@@ -109,9 +110,10 @@ def department_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     text = F.col("fecha_ultima_evaluacion")
     day = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
     reviews = steps.reviews(spark, source_dir).select("email", "rendimiento", day.alias("_day")).where("_day IS NOT NULL")
-    counts = [F.count(F.when(F.col("rendimiento") == v, 1)).alias(n) for n, v in (("bajo", "Bajo"), ("medio", "Medio"), ("alto", "Alto"), ("muy_alto", "Muy Alto"))]
+    reviews = reviews.groupBy("email", "_day", "rendimiento").agg(F.count("*").alias("_n"))
+    counts = [F.sum(F.when(F.col("rendimiento") == v, F.col("_n")).otherwise(0)).alias(n) for n, v in (("bajo", "Bajo"), ("medio", "Medio"), ("alto", "Alto"), ("muy_alto", "Muy Alto"))]
     met = reviews.join(periods, "email").where("_from <= _day AND (_to IS NULL OR _day < _to)")
-    return met.groupBy(F.date_format("_day", "yyyy-MM").alias("mes"), "departamento").agg(F.count("*").alias("reviews"), *counts)
+    return met.groupBy(F.date_format("_day", "yyyy-MM").alias("mes"), "departamento").agg(F.sum("_n").alias("reviews"), *counts)
 
 
 def employee_overview(spark: SparkSession, source_dir: str) -> DataFrame:
