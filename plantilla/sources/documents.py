@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantilla.schemas import REVIEW_COLUMNS
+from plantilla.sources.json_arrays import read_array_elements
 
 _FIELDS = [c for c in REVIEW_COLUMNS if c != "_id"]
 _PARSED = "__doc"
@@ -65,16 +66,11 @@ def malformed_documents(docs: DataFrame, id_col: str = "_id", text_col: str = "d
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one top-level JSON array of review documents.
 
-    Each file is read whole (a multi-line file cannot be split, so each file
-    is one task and many files read in parallel) and split into its elements,
-    which then follow exactly the rules of :func:`conform_documents`; the id
-    is taken from the element's ``_id.$oid``. A file that is not a JSON array
-    fails the read rather than losing elements.
+    Many tasks share a large file, and its elements follow exactly the rules of
+    :func:`conform_documents`; the id is taken from the element's ``_id.$oid``.
+    A file that is not a JSON array fails the read rather than losing elements.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    elements = files.select(
-        F.explode(F.from_json("value", T.ArrayType(T.StringType()), {"mode": "FAILFAST"})).alias("documento")
-    )
+    elements = read_array_elements(spark, path)
     with_id = elements.select(F.get_json_object("documento", "$._id.$oid").alias("_id"), "documento")
     return conform_documents(with_id)
 
