@@ -169,6 +169,8 @@ def query_sql() -> dict[str, str]:
         "hours_lost_by_collapse": "hours_lost_by_collapse",
         "review_coverage_by_department": "review_coverage_by_department",
         "rating_spellings": "rating_spellings",
+        "unreviewed_staff_stream": "unreviewed_staff",
+        "payroll_bridge": "payroll_bridge",
     }
     out = {q: compose(name) for q, name in same.items()}
     out["employee_mart_with_new_files"] = mart_with_new_files_sql()

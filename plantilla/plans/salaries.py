@@ -1,4 +1,4 @@
-"""Salaries that are unusual among peers, and samples of staff by their hours.
+"""Salaries that are unusual among peers, how payrolls move, and samples of staff by their hours.
 
 Bounds of the usual come from the data: each publication gets a small quantile sketch for every department and job title. The
 sketches of a period merge into its bounds, so that no period needs its rows again.
@@ -6,7 +6,7 @@ sketches of a period merge into its bounds, so that no period needs its rows aga
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantilla.plans.history import DATE, publications
@@ -17,6 +17,9 @@ SKETCH_SIZE = 1000
 
 PEERS = ["departamento", "puesto"]
 
+_BRIDGE = ["staff_before", "joiners", "leavers", "moved_in", "moved_out", "staff_after"]
+_BRIDGE += ["pay_before", "pay_joiners", "pay_leavers", "pay_moved_in", "pay_moved_out", "pay_raises", "pay_after"]
+
 
 def write_salary_sketches(rows: DataFrame, path: str) -> None:
     """Store one sketch of salaries for each publication, department and job title; only those publications are replaced."""
@@ -50,6 +53,49 @@ def salary_outliers(spark: SparkSession, source_dir: str, first: str | None = No
     return staff.join(bounds, same[0] & same[1]).where(unusual).select("email", *[staff[c] for c in PEERS], "sueldo", "q1", "q3")
 
 
+def payroll_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the headcount and payroll of each department moved from one publication to the next.
+
+    Each row of a publication counts towards its own date and towards the next one, where
+    it is the earlier state of the same e-mail. So one grouping by e-mail and date compares
+    them, without a join. People who come back after a gap are joiners; a null salary is 0.
+    """
+    rows = publications(spark, source_dir).select("email", DATE, "departamento", F.coalesce("sueldo", F.lit(0)).cast("long").alias("pay"))
+    # one row for each date of publication
+    dates = rows.select(DATE).distinct().withColumn("next", F.lead(DATE).over(Window.orderBy(DATE)))
+    first = F.min(DATE).over(Window.partitionBy()) == F.col(DATE)
+    dated = rows.join(F.broadcast(dates.withColumn("first", first)), DATE)
+    state = F.struct("departamento", "pay")
+    later = F.when(~F.col("first"), F.struct(F.col(DATE).alias("date"), F.lit(True).alias("later"), state.alias("state")))
+    earlier = F.when(F.col("next").isNotNull(), F.struct(F.col("next").alias("date"), F.lit(False).alias("later"), state.alias("state")))
+    sides = dated.select("email", F.explode(F.array_compact(F.array(earlier, later))).alias("s")).select("email", "s.*")
+    people = sides.groupBy("email", "date").agg(
+        F.max(F.when(~F.col("later"), F.col("state"))).alias("old"), F.max(F.when(F.col("later"), F.col("state"))).alias("new")
+    )
+
+    joined, left = F.col("old").isNull(), F.col("new").isNull()
+    stayed = ~joined & ~left & F.col("old.departamento").eqNullSafe(F.col("new.departamento"))
+    moved = ~joined & ~left & ~stayed
+
+    def line(side: str, **measures: Column) -> Column:
+        values = [F.coalesce(measures.get(m, F.lit(0)).cast("long"), F.lit(0)).alias(m) for m in _BRIDGE]
+        return F.when(F.col(side).isNotNull(), F.struct(F.col(f"{side}.departamento").alias("departamento"), *values))
+
+    def pay(side: str, when: Column) -> Column:
+        return F.when(when, F.col(f"{side}.pay"))
+
+    before = line(
+        "old", staff_before=F.lit(1), leavers=left, moved_out=moved,
+        pay_before=F.col("old.pay"), pay_leavers=pay("old", left), pay_moved_out=pay("old", moved),
+    )
+    after = line(
+        "new", staff_after=F.lit(1), joiners=joined, moved_in=moved, pay_after=F.col("new.pay"), pay_joiners=pay("new", joined),
+        pay_moved_in=pay("new", moved), pay_raises=F.when(stayed, F.col("new.pay") - F.col("old.pay")),
+    )
+    lines = people.select(F.col("date").alias(DATE), F.explode(F.array_compact(F.array(before, after))).alias("l")).select(DATE, "l.*")
+    return lines.groupBy(DATE, "departamento").agg(*[F.sum(m).alias(m) for m in _BRIDGE])
+
+
 def weighted_staff_sample(spark: SparkSession, source_dir: str, n: int = 1000, seed: int = 1) -> DataFrame:
     """Draw ``n`` people of each department in the latest publication, or all if there are fewer, favouring many project hours.
 

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["empleados", "proyectos_empleados", "evaluaciones", "empleados_lineas", "evaluaciones_json"]
+TABLES = ["empleados", "proyectos_empleados", "evaluaciones", "empleados_lineas", "evaluaciones_json", "publicaciones_empleados"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
