@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plantilla import catalog
+from plantilla.operators.coarsen import coarsen
 from plantilla.plans.history import DATE, publications
 from plantilla.workspace import run_dir
 
@@ -53,6 +55,23 @@ def salary_outliers(spark: SparkSession, source_dir: str, first: str | None = No
     return staff.join(bounds, same[0] & same[1]).where(unusual).select("email", *[staff[c] for c in PEERS], "sueldo", "q1", "q3")
 
 
+def anonymous_mart(spark: SparkSession, source_dir: str, k: int = 10, table: str = "empresa_db.empleados_anonimos") -> DataFrame:
+    """Publish the latest ratings without names or addresses, among at least ``k`` people who can't be told apart.
+
+    Department, title, salary and tenure are given as the range of each group. The
+    rows become a table of their own, which replaces the earlier one once it is complete.
+    """
+    rows = publications(spark, source_dir)
+    latest = rows.agg(F.max(DATE)).first()[0]
+    staff = rows.where(F.col(DATE) == F.lit(latest))
+    path = run_dir(spark, "anonymous-staff")
+    coarsen(staff, ["departamento", "puesto", "sueldo", "antiguedad"], ["rendimiento"], k).write.parquet(path)
+    catalog.create_database(spark, table.split(".")[0])
+    spark.sql(f"DROP TABLE IF EXISTS {catalog.quote(table)}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+    return spark.table(table)
+
+
 def payroll_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the headcount and payroll of each department moved from one publication to the next.
 
