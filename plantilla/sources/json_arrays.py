@@ -1,6 +1,8 @@
-"""Reading very large JSON array files with many tasks.
+"""Reading JSON array files of any size with many tasks.
 
-A file that holds one array can be cut into pieces at every ``}``, and Spark reads
+A task parses small files whole, so their text is read once and never shuffled.
+
+A large file that holds one array can be cut into pieces at every ``}``, and Spark reads
 the pieces of one file with many tasks. Whether such a ``}`` ends an element depends
 on what comes before it: it may stand in a string or close an inner object. Each file
 block therefore reports how it changes both states, and running totals over
@@ -17,13 +19,16 @@ from pyspark.sql import types as T
 _BLOCK = ["file", "block"]
 _STRING = r'"[^"]*+("|$)'
 
+#: Files up to this many bytes are parsed whole.
+SMALL_FILE = 16 << 20
+
 
-def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The text between any two ``}``, with its place and whether it holds an odd number of quotes.
+def _pieces(spark: SparkSession, path: str, small_file: int) -> DataFrame:
+    """The text between any two ``}`` of the large files, with its place and whether it holds an odd number of quotes.
 
     Escapes are blanked out for the count. None is ever cut, since ``\\}`` isn't valid JSON.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "}").text(path)
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "}").text(path).where(F.col("_metadata.file_size") > small_file)
     placed = raw.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -51,14 +56,29 @@ def _nesting(in_string: Column) -> Column:
     return opened - closed - F.when(ends_in_string, 0).otherwise(1)
 
 
-def read_array_elements(spark: SparkSession, path: str) -> DataFrame:
+def _small_file_elements(spark: SparkSession, path: str, small_file: int) -> DataFrame:
+    """The elements of files that are parsed whole."""
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    text = raw.where((F.col("_metadata.file_size") <= small_file) & (F.col("value") != "")).select(F.regexp_replace("value", r"^[\s\x{FEFF}]+|\s+$", "").alias("text"))
+    # the parser stops behind the first value; as an element of an outer array, any text after it shows
+    alone = F.from_json(F.concat(F.lit("["), "text", F.lit(",0]")), T.ArrayType(T.StringType()))
+    one_array = F.startswith("text", F.lit("[")) & F.endswith("text", F.lit("]")) & F.coalesce(F.size(alone) == 2, F.lit(False))
+    elements = F.from_json("text", T.ArrayType(T.StringType()), {"mode": "FAILFAST"})
+    return text.select(F.explode(F.when(one_array, elements).otherwise(_broken("array<string>"))).alias("documento"))
+
+
+def read_array_elements(spark: SparkSession, path: str, small_file: int = SMALL_FILE) -> DataFrame:
     """Every element of the JSON arrays in files below ``path``, as text in the column ``documento``.
 
     Each file holds one array, on one line or many. Inner objects and lists may be
     nested to any depth. Strings lose their quotes; null elements are null. An empty array has no
     elements. A file that holds anything else, or is cut off, fails the read.
     """
-    pieces = _pieces(spark, path).withColumn("inner", _before("odd", _BLOCK, "at") % 2 == 1)
+    return _small_file_elements(spark, path, small_file).unionByName(_large_file_elements(spark, path, small_file))
+
+
+def _large_file_elements(spark: SparkSession, path: str, small_file: int) -> DataFrame:
+    pieces = _pieces(spark, path, small_file).withColumn("inner", _before("odd", _BLOCK, "at") % 2 == 1)
     # a block doesn't know yet whether it starts in a string, so it reports both cases
     either = pieces.withColumn("if_out", _nesting(F.col("inner"))).withColumn("if_in", _nesting(~F.col("inner")))
     blocks = either.groupBy(*_BLOCK).agg(*[F.sum(c).alias(c) for c in ("odd", "if_out", "if_in")])
