@@ -169,3 +169,27 @@ def test_dedup_keeps_odd_column_names(spark):
     df = spark.createDataFrame([("k", "2", "b"), ("k", "1", "a")], "`e.mail` string, `antigüedad` string, `x y` string")
     out = dedup_by_key(df, "e.mail")
     assert out.columns == ["e.mail", "antigüedad", "x y"] and [tuple(r) for r in out.collect()] == [("k", "1", "a")]
+
+
+def test_join_deals_out_the_rows_of_frequent_keys(spark, monkeypatch):
+    from collections import Counter
+
+    from plantilla.operators import combine
+
+    monkeypatch.setattr(combine, "BLOCK_ROWS", 7)
+    # made-up rows: keys that are frequent on both sides, on one side or on none, null keys and equal rows
+    a = [("hot", i % 40) for i in range(50)] + [("left", i) for i in range(20)] + [("right", 1), ("rare", 2), ("alone", 3), (None, 4)]
+    b = [("hot", i) for i in range(30)] + [("left", 5)] + [("right", i) for i in range(25)] + [("rare", 6), (None, 7)]
+    left, right = spark.createDataFrame(a, "k string, x int"), spark.createDataFrame(b, "j string, y int")
+    found = combine.join_inner(left, right, "k", "j")
+    assert found.columns == ["k", "x", "j", "y"]
+    assert Counter(tuple(r) for r in found.collect()) == Counter((*p, *q) for p in a for q in b if p[0] == q[0] and p[0])
+    sides = combine.join_inner(left.where("k = 'hot'"), right, "k", "j")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = sides.selectExpr("spark_partition_id() AS task").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert tasks > 3
