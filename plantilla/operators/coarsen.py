@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from plantilla.workspace import run_dir
 
+#: Rounds in which all tasks get every cut, at most two to the power of this number. Later groups are small.
+SENT_ROUNDS = 16
+
 
 def _comparable(df: DataFrame, column: str) -> Column:
     """A value in a form that all columns share, in order: null first, then numbers or text by code point."""
@@ -35,6 +38,12 @@ def _best_cuts(cells: DataFrame, k: int) -> DataFrame:
     return cuts.groupBy("group").agg(F.min(F.struct(unevenness.alias("unevenness"), "axis", "value")).alias("cut"))
 
 
+def _with_cuts(cells: DataFrame, k: int, sent: bool) -> DataFrame:
+    """All cells with the cut of their group. Early groups are too large for one task each, so there the cuts are ``sent``."""
+    cuts = _best_cuts(cells, k)
+    return cells.join(F.broadcast(cuts) if sent else cuts, "group", "left")
+
+
 def coarsen(rows: DataFrame, columns: Sequence[str], keep: Sequence[str], k: int) -> DataFrame:
     """Each row with the least and greatest value of its group in ``columns``, and ``keep`` unchanged.
 
@@ -54,7 +63,7 @@ def coarsen(rows: DataFrame, columns: Sequence[str], keep: Sequence[str], k: int
 
     last = 0
     while not (cells := rounds(last).where("open")).isEmpty():
-        split = cells.join(_best_cuts(cells, k), "group", "left")
+        split = _with_cuts(cells, k, sent=last < SENT_ROUNDS)
         upper = F.get("place", F.col("cut.axis")) > F.col("cut.value")
         group = F.concat("group", F.coalesce(upper.cast("int").cast("string"), F.lit("")))
         last += 1

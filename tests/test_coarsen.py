@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from plantilla.operators.coarsen import coarsen
+from plantilla.operators.coarsen import _with_cuts, coarsen
 
 SCHEMA = "dept string, pay int, rating string"
 
@@ -43,3 +43,14 @@ def test_groups_are_large_enough_apart_and_cannot_be_cut(spark, k):
 def test_too_few_rows_give_no_result(spark):
     assert coarsen(spark.createDataFrame([("IT", 1, "X")] * 3, SCHEMA), ["dept", "pay"], ["rating"], 4).isEmpty()
     assert coarsen(spark.createDataFrame([], SCHEMA), ["dept", "pay"], ["rating"], 4).isEmpty()
+
+
+def test_a_large_group_is_not_sent_to_one_task(spark, capsys):
+    # made-up cells of one group, which a join by group would gather in one place
+    cells = spark.range(100).selectExpr("left(CAST(id AS string), 0) AS group", "1L AS n", "array(struct(CAST(NULL AS string) AS text, id AS number)) AS place")
+    split = _with_cuts(cells, 10, sent=True)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    split.explain()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert {r.cut.value.number for r in split.collect()} == {49}
