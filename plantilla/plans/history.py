@@ -12,8 +12,18 @@ from plantilla.sources.tables import table_path
 DATE = "fecha_publicacion"
 
 
-def publications(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(source_dir, "publicaciones_empleados")).distinct()
+def publications(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """All publications without repeated rows, or only some of their ``columns``.
+
+    Whole rows decide what is repeated. A hash stands for the columns that aren't wanted, so
+    that tasks needn't hold them.
+    """
+    rows = spark.read.parquet(table_path(source_dir, "publicaciones_empleados"))
+    if not columns:
+        return rows.distinct()
+    # a hash passes over nulls, so it also gets where they are
+    row = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns])
+    return rows.select(*columns, row.alias("_row")).distinct().select(*columns)
 
 
 def _values(df: DataFrame) -> list[str]:

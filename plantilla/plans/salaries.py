@@ -42,7 +42,7 @@ def salary_outliers(spark: SparkSession, source_dir: str, first: str | None = No
     Far is more than one and a half times the distance between the quartiles.
     ``first`` and ``last`` are the dates of the period, by default of all publications.
     """
-    rows = publications(spark, source_dir)
+    rows = publications(spark, source_dir, "email", DATE, *PEERS, "sueldo")
     path = run_dir(spark, "salary-sketches")
     write_salary_sketches(rows, path)
     period = F.col(DATE).between(F.coalesce(F.lit(first).cast("date"), F.col(DATE)), F.coalesce(F.lit(last).cast("date"), F.col(DATE)))
@@ -61,7 +61,7 @@ def anonymous_mart(spark: SparkSession, source_dir: str, k: int = 10, table: str
     Department, title, salary and tenure are given as the range of each group. The
     rows become a table of their own, which replaces the earlier one once it is complete.
     """
-    rows = publications(spark, source_dir)
+    rows = publications(spark, source_dir, "email", DATE, *PEERS, "sueldo", "antiguedad", "rendimiento")
     latest = rows.agg(F.max(DATE)).first()[0]
     staff = rows.where(F.col(DATE) == F.lit(latest))
     path = run_dir(spark, "anonymous-staff")

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from plantilla.plans.history import publications
 from plantilla.plans.salaries import salary_outliers, weighted_staff_sample
 
 DATES = [dt.date(2024, 6, 30), dt.date(2024, 12, 31), dt.date(2025, 6, 30)]
@@ -61,3 +62,13 @@ def test_sample_favours_hours_and_repeats(spark, staff, tmp_path):
             mean = sum(hours) / len(hours)
             deviation = (sum((h - mean) ** 2 for h in hours) / len(hours)) ** 0.5
             assert abs(sum(drawn) / size - sum(h * h for h in hours) / sum(hours)) < 0.15 * deviation
+
+
+def test_some_columns_of_publications_keep_all_rows_that_differ_elsewhere(spark, tmp_path):
+    # made-up rows: one occurs twice, and two differ only in which column is null
+    rows = [("a@x", 1, "p", None), ("a@x", 1, "p", None), ("a@x", 1, None, "p"), ("a@x", 1, "q", None), (None, 2, None, None)]
+    spark.createDataFrame(rows, "email string, sueldo int, proyecto string, rol string").write.parquet(str(tmp_path / "publicaciones_empleados.parquet"))
+    found = publications(spark, str(tmp_path), "email", "sueldo")
+    assert found.columns == ["email", "sueldo"]
+    assert sorted(tuple(r) for r in found.where("email = 'a@x'").collect()) == [("a@x", 1)] * 3
+    assert found.count() == 4
