@@ -135,3 +135,11 @@ def test_csv_source_kind_reads_back_what_was_written(spark):
     write_csv(spark.createDataFrame(rows, EMPLOYEE_TEXT), path)
     back = read_source(spark, SourceSpec("csv", path), EMPLOYEE_TEXT, "employees")
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_csv_files_hold_a_limited_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("plantilla.sinks.files.CSV_FILE_ROWS", 10)
+    write_csv(spark.range(95).selectExpr("CAST(id AS string) AS a").coalesce(1), str(tmp_path / "rows"))
+    assert len(list((tmp_path / "rows").glob("part-*.csv"))) == 10
+    back = read_csv(spark, str(tmp_path / "rows"), T.StructType([T.StructField("a", T.StringType())]))
+    assert sorted(int(r.a) for r in back.collect()) == list(range(95))
