@@ -8,8 +8,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantilla.operators.document_paths import document_paths
+from plantilla.operators import near_keys
 from plantilla.operators.near_keys import likely_matches
 from plantilla.plans import quality
 from plantilla.sources.tables import table_path
@@ -50,6 +52,32 @@ def test_likely_matches_are_all_pairs_within_two_errors(spark):
     assert set(found) == _all_pairs([{k for (k,) in r if k and k.strip(" ")} for r in rows])
 
 
+def test_keys_that_share_a_crowded_signature_are_compared_too(spark, monkeypatch):
+    monkeypatch.setattr(near_keys, "MOST_SHARING", 3)
+    # Made-up keys of one person's name, with neighbouring numbers.
+    keys = [f"ana.lopez{n}@demo.example" for n in range(95, 125)]
+    frames = {"a": spark.createDataFrame([(k,) for k in keys], "email string"), "b": spark.createDataFrame([(k,) for k in keys[::2]], "email string")}
+    assert {tuple(r) for r in likely_matches(frames).collect()} == _all_pairs([set(keys), set(keys[::2])])
+
+
+def test_near_keys_share_one_of_few_signatures(spark):
+    draw = random.Random(5)
+    pairs = []
+    for _ in range(2000):
+        # Made-up texts, and the same with up to two errors.
+        a = draw.choices("ab@1", k=draw.randint(3, 40))
+        b = list(a)
+        for _ in range(draw.randint(0, 2)):
+            at = draw.randrange(len(b))
+            b[at : at + draw.randint(0, 1)] = draw.choice(["", "x", "b"])
+        pairs.append(("".join(a), "".join(b)))
+    texts = spark.createDataFrame(pairs, "a string, b string").select(F.reverse("a").alias("a"), F.reverse("b").alias("b"))
+    for place in (2, 18):
+        own, other = near_keys.signatures(F.col("a"), place, F.lit(False)), near_keys.signatures(F.col("b"), place, F.lit(True))
+        found = texts.select(F.arrays_overlap(own, other).alias("shared"), F.size(own).alias("own"), F.size(other).alias("other"))
+        assert found.agg(F.min("shared"), F.max("own") <= 35, F.max("other") <= 55).first() == (True, True, True)
+
+
 def test_likely_key_matches_of_the_sources(spark, sf_small):
     tables = ["empleados", "proyectos_empleados", "evaluaciones"]
     sources = [{r.email for r in spark.read.parquet(table_path(sf_small, t)).select("email").collect() if r.email and r.email.strip(" ")} for t in tables]
