@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantilla.operators.clean import filter_blank_keys
+from plantilla.operators.clean import dedup_by_key, filter_blank_keys
 from plantilla.operators.combine import union_sources
 from plantilla.plans import employee_mart as job
 from plantilla.plans.raw_inputs import write_quarantine
@@ -25,6 +25,15 @@ def _staged(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def surviving_rows(source: DataFrame, keys: DataFrame, order: str | None = None) -> DataFrame:
+    """The one row of each of the ``keys`` that the job keeps.
+
+    Rows of a key are collapsed before the join, so a very common address doesn't fill one task.
+    Spark itself filters first where the keys are few enough to be sent to all tasks.
+    """
+    return dedup_by_key(source, KEY, order).join(keys, KEY, "left_semi").select(*source.columns)
+
+
 def refresh_employee_mart(spark: SparkSession, config: job.MartConfig, sources: tuple[DataFrame, DataFrame, DataFrame], arrived: DataFrame) -> DataFrame:
     """Bring the table that the job published before up to date, and return it.
 
@@ -33,7 +42,7 @@ def refresh_employee_mart(spark: SparkSession, config: job.MartConfig, sources:
     """
     folder = run_dir(spark, "refresh")
     keys = _staged(filter_blank_keys(arrived.select(KEY)).distinct(), f"{folder}/keys")
-    own = [s.join(keys, KEY, "left_semi").select(*s.columns) for s in sources]
+    own = [surviving_rows(s, keys, order) for s, order in zip(sources, (None, None, config.rules.review_order), strict=True)]
     after = job.build_mart(*own, config.rules).withColumn(PARTITION_COLUMN, F.expr(f"nullif({PARTITION_COLUMN}, '')"))
     after = _staged(after, f"{folder}/rows")
     table = spark.table(config.table)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plantilla import catalog
 from plantilla.plans import employee_mart as job
-from plantilla.plans.mart_refresh import refresh_employee_mart
+from plantilla.plans.mart_refresh import refresh_employee_mart, surviving_rows
 from plantilla.schemas import ASSIGNMENT, EMPLOYEE_TEXT, REVIEW
 from plantilla.sources.tables import SourceSpec
 
@@ -108,3 +108,11 @@ def test_refreshes_equal_full_runs_and_touch_only_changed_departments(spark, con
         changed = {r[-1] for r in want ^ before[1]}
         names = {d: None if "HIVE_DEFAULT" in d else "A/b='c'" if "%2F" in d else d.split("=")[1] for d in {*files, *before[0]}}
         assert {names[d] for d in names if files.get(d) != before[0].get(d)} == changed
+
+
+def test_a_very_common_address_sends_one_row_to_the_refresh(spark):
+    # Made-up reviews: one address has nearly all of them.
+    rows = [(f"{i:04}", "hr@x", "Alto", "f", "d") for i in range(500)] + [("0500", "a@x", "Bajo", "f", "d"), ("0501", "b@x", "Bajo", "f", "d")]
+    keys = spark.createDataFrame([("hr@x",), ("a@x",)], "email string")
+    kept = surviving_rows(spark.createDataFrame(rows, REVIEW), keys, "_id").collect()
+    assert sorted(tuple(r)[:2] for r in kept) == [("0499", "hr@x"), ("0500", "a@x")]
