@@ -42,7 +42,7 @@ def latest_per_key(reviews: DataFrame) -> DataFrame:
     return dedup_by_key(reviews.where(is_not_blank("email")), "email", order="_id", latest=True)
 
 
-def _complete(spark: SparkSession, folder: str) -> list[int]:
+def complete_batches(spark: SparkSession, folder: str) -> list[int]:
     """The numbers of the batches whose folder below ``folder`` is complete."""
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
     files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
@@ -53,7 +53,7 @@ def _merged(spark: SparkSession, table: KeyedTable, merges: list[int]) -> DataFr
     """The latest of ``merges`` with all batches since."""
     last = merges[-1:]
     paths = [f"{table.path}/merged/{n}" for n in last]
-    paths += [f"{table.path}/batches/{n}" for n in _complete(spark, f"{table.path}/batches") if not last or n > last[0]]
+    paths += [f"{table.path}/batches/{n}" for n in complete_batches(spark, f"{table.path}/batches") if not last or n > last[0]]
     if not paths:
         return spark.createDataFrame([], REVIEW)
     return latest_per_key(spark.read.schema(REVIEW).parquet(*paths))
@@ -64,7 +64,7 @@ def merge_batch(batch: DataFrame, batch_id: int, table: KeyedTable) -> None:
     spark = batch.sparkSession
     latest_per_key(batch.select(*REVIEW_COLUMNS)).write.mode("overwrite").parquet(f"{table.path}/batches/{batch_id}")
     if (batch_id + 1) % table.merge_every == 0:
-        earlier = [n for n in _complete(spark, f"{table.path}/merged") if n < batch_id]
+        earlier = [n for n in complete_batches(spark, f"{table.path}/merged") if n < batch_id]
         _merged(spark, table, earlier).write.mode("overwrite").parquet(f"{table.path}/merged/{batch_id}")
 
 
@@ -89,4 +89,4 @@ def read_reviews_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
 
 def read_keyed_table(spark: SparkSession, table: KeyedTable) -> DataFrame:
     """The current review per e-mail."""
-    return _merged(spark, table, _complete(spark, f"{table.path}/merged")).select(*REVIEW_COLUMNS)
+    return _merged(spark, table, complete_batches(spark, f"{table.path}/merged")).select(*REVIEW_COLUMNS)

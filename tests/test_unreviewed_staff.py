@@ -40,3 +40,24 @@ def test_any_order_and_restart_gives_the_same_rows(spark, tmp_path, seed):
 
     found = sorted((str(r.email), (r.fecha_publicacion - FIRST).days) for r in u.read_result(spark, job).collect())
     assert found == [("None", 0), ("c@x", 0), ("d@x", 0), ("e@x", 0), ("e@x", 19), ("f@x", 0)]
+
+
+def test_rows_are_reported_as_time_moves_on_and_once(spark, tmp_path):
+    """What waits is kept in files, so a stop between two batches or a replay of one changes nothing."""
+    job = u.UnreviewedStaff(str(tmp_path / "job"), lateness_days=10)
+
+    def batch(n: int, staff: list[tuple], reviews: list[tuple]) -> list[tuple]:
+        rows = u.arrivals(spark.createDataFrame(staff, u._PUBLISHED), spark.createDataFrame(reviews, u._REVIEWED), spark.createDataFrame([], u._CLOCK))
+        u.decide_batch(rows, n, job)
+        return sorted((r.email, (r.fecha_publicacion - FIRST).days) for r in u.read_result(spark, job).collect())
+
+    def day(n: int) -> dt.date:
+        return FIRST + dt.timedelta(days=n)
+
+    # made-up people; the 90th day of the first publication is decided after day 100
+    assert batch(0, [("a@x", day(0), "IT"), ("b@x", day(0), "IT")], [_review("z@x", 100)]) == []
+    assert batch(1, [("a@x", day(100), "IT")], [_review("b@x", 90)]) == []
+    second = [("a@x", day(101), "IT")], [_review("z@x", 101)]
+    assert batch(2, *second) == [("a@x", 0)]
+    assert batch(2, *second) == [("a@x", 0)]
+    assert batch(3, [("a@x", day(250), "IT")], [_review("a@x", 191), _review("z@x", 250)]) == [("a@x", 0), ("a@x", 100)]
