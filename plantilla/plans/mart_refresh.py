@@ -17,6 +17,7 @@ from plantilla.plans.raw_inputs import write_quarantine
 from plantilla.schemas import EMPLOYEE_COLUMNS, KEY, PARTITION_COLUMN
 from plantilla.sinks.files import replace_partitions
 from plantilla.sources import csv_lines, documents
+from plantilla.sources.tables import small_reads
 from plantilla.workspace import run_dir
 
 
@@ -44,7 +45,8 @@ def refresh_employee_mart(spark: SparkSession, config: job.MartConfig, sources:
     keys = _staged(filter_blank_keys(arrived.select(KEY)).distinct(), f"{folder}/keys")
     own = [surviving_rows(s, keys, order) for s, order in zip(sources, (None, None, config.rules.review_order), strict=True)]
     after = job.build_mart(*own, config.rules).withColumn(PARTITION_COLUMN, F.expr(f"nullif({PARTITION_COLUMN}, '')"))
-    after = _staged(after, f"{folder}/rows")
+    with small_reads(spark):
+        after = _staged(after, f"{folder}/rows")
     table = spark.table(config.table)
     before = table.join(keys, KEY, "left_semi").select(*table.columns)
     changed = before.exceptAll(after).unionByName(after.exceptAll(before)).select(PARTITION_COLUMN).distinct()

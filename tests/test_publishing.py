@@ -13,6 +13,7 @@ from plantilla import catalog
 from plantilla.plans import employee_mart as job
 from plantilla.plans.mart_refresh import refresh_employee_mart, surviving_rows
 from plantilla.schemas import ASSIGNMENT, EMPLOYEE_TEXT, REVIEW
+from plantilla.sources import tables
 from plantilla.sources.tables import SourceSpec
 
 CSV = "nombre,email,departamento,puesto,sueldo,antigüedad\nAna,a@x,IT,Dev,30000,2\nLuis,l@x,Ventas,Jefe,50000,3\n"
@@ -116,3 +117,24 @@ def test_a_very_common_address_sends_one_row_to_the_refresh(spark):
     keys = spark.createDataFrame([("hr@x",), ("a@x",)], "email string")
     kept = surviving_rows(spark.createDataFrame(rows, REVIEW), keys, "_id").collect()
     assert sorted(tuple(r)[:2] for r in kept) == [("0499", "hr@x"), ("0500", "a@x")]
+
+
+def test_the_job_reads_large_files_by_many_tasks(spark, config, tmp_path, monkeypatch):
+    """A task that sorts a large piece of a file would spill most of it to disk."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    rows = spark.range(20_000).select(F.concat("id", F.lit("@x")).alias("email"), F.lit("P").alias("proyecto"), F.lit(1).alias("horas_trabajadas"), F.lit("R").alias("rol"))
+    rows.coalesce(1).write.option("parquet.block.size", 20_000).mode("append").parquet(config.assignments.location)
+    tasks = []
+
+    def replace_partitions(df, path, column):
+        tasks.append(spark.read.parquet(config.assignments.location).rdd.getNumPartitions())
+        return written(df, path, column)
+
+    written = job.replace_partitions
+    monkeypatch.setattr(job, "replace_partitions", replace_partitions)
+    monkeypatch.setattr(tables, "SORTED_READ_BYTES", 10_000)
+    job.run_employee_mart(spark, config)
+    assert tasks[0] > spark.read.parquet(config.assignments.location).rdd.getNumPartitions()
+    assert spark.conf.get(setting) == before
+    assert _published(spark, config) == [("a@x", 2, "IT"), ("l@x", 3, "Ventas")]
